@@ -66,7 +66,7 @@ def build_bloom(keys: DataFrame, key: str, path: str, n: int | None = None, p: f
     words = (
         distinct.select(F.explode(bit_positions(F.col("key"), m, k)).alias("pos"))
         .groupBy((F.col("pos") / 64).cast("bigint").alias("word"))
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int"))).alias("bits"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int"))).alias("bits"))
     )
     words.write.mode("errorifexists").parquet(f"{path}/words")
     spark = keys.sparkSession
@@ -106,7 +106,7 @@ def might_contain(key: Column, bloom: BloomFilter, words: Column = F.col("__bloo
     """True when every one of the key's bits is set (false positives possible)."""
     return F.forall(
         bit_positions(key, bloom.num_bits, bloom.num_hashes),
-        lambda pos: F.shiftright(F.get(words, (pos / 64).cast("int")), (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1,
+        lambda pos: F.call_function("shiftright", F.get(words, (pos / 64).cast("int")), (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1,
     )
 
 

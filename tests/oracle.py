@@ -38,11 +38,10 @@ def _norm(v):
     if isinstance(v, (dt.datetime, dt.date)):
         return (3, v.isoformat())
     if isinstance(v, dict):
-        return (4, tuple((k, _norm(x)) for k, x in v.items()))
+        # DuckDB returns structs as dicts and Spark as rows: compare field values in order.
+        return (5, tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return (5, tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return (4, tuple((k, _norm(x)) for k, x in v.asDict().items()))
     return (6, str(v))
 
 

@@ -48,7 +48,7 @@ def generate_comments(
         ),
         " ",
     )
-    ts = F.timestampadd("MILLISECOND", _uniform(seed, r, 6, span_ms), start_ntz)
+    ts = F.timestamp_add("MILLISECOND", _uniform(seed, r, 6, span_ms), start_ntz)
     return one_row_lookup(rows, vocab).select(
         _uniform(seed, r, 1, 1_000_000_000).alias("id"),
         _uniform(seed, r, 2, 100_000_000).alias("post_id"),

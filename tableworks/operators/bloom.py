@@ -102,8 +102,9 @@ def _dense_words(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
     )
 
 
-def might_contain(key: Column, bloom: BloomFilter, words: Column = F.col("__bloom_words")) -> Column:
+def might_contain(key: Column, bloom: BloomFilter, words: Column | None = None) -> Column:
     """True when every one of the key's bits is set (false positives possible)."""
+    words = F.col("__bloom_words") if words is None else words
     return F.forall(
         bit_positions(key, bloom.num_bits, bloom.num_hashes),
         lambda pos: F.call_function("shiftright", F.get(words, (pos / 64).cast("int")), (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1,

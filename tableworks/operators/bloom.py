@@ -8,8 +8,9 @@ Bit positions use double hashing, ``(h1 + i * h2) mod m`` for ``i < k``, with
 Building is a distributed aggregate: every key explodes into its ``k`` positions,
 and positions are OR-ed into 64-bit words grouped by word index. The saved filter
 is a Parquet table of ``(word, bits)`` plus a one-row table of its parameters.
-Probing ships the words, as one dense array, to every task through a broadcast of
-a single row whose size is ``m / 8`` bytes and is checked against a bound.
+Probing ships the words, as one dense array, to every task as a scalar subquery:
+Spark evaluates it once and sends the value with each stage's task binary, which
+is itself broadcast. The array has ``m / 8`` bytes, checked against a bound.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.session import one_row_lookup
 
 # Largest filter shipped to every task: 2^31 bits, 256 MiB.
 MAX_BROADCAST_BITS = 1 << 31
@@ -74,10 +74,8 @@ def build_bloom(keys: DataFrame, key: str, path: str, n: int | None = None, p: f
         "errorifexists"
     ).parquet(f"{path}/params")
     bloom = BloomFilter(path, m, k)
-    summary = one_row_lookup(
-        load_params(spark, path),
-        spark.read.parquet(f"{path}/words").agg(F.sum(F.bit_count("bits")).cast("bigint").alias("bits_set")),
-    )
+    bits_set = spark.read.parquet(f"{path}/words").agg(F.sum(F.bit_count("bits")).cast("bigint")).scalar()
+    summary = load_params(spark, path).withColumn("bits_set", bits_set)
     return bloom, summary.select("num_bits", "num_hashes", "keys_added", F.coalesce("bits_set", F.lit(0)).alias("bits_set"))
 
 
@@ -102,29 +100,32 @@ def _dense_words(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
     )
 
 
-def might_contain(key: Column, bloom: BloomFilter, words: Column | None = None) -> Column:
-    """True when every one of the key's bits is set (false positives possible)."""
-    words = F.col("__bloom_words") if words is None else words
+def bloom_words(spark: SparkSession, bloom: BloomFilter) -> Column:
+    """The filter's words as one array value, computed once per query."""
+    return _dense_words(spark, bloom).select("__bloom_words").scalar()
+
+
+def might_contain(key: Column, bloom: BloomFilter, words: Column) -> Column:
+    """True when every one of the key's bits is set in ``words`` (false positives possible)."""
     return F.forall(
         bit_positions(key, bloom.num_bits, bloom.num_hashes),
         lambda pos: F.call_function("shiftright", F.get(words, (pos / 64).cast("int")), (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1,
     )
 
 
-def with_bloom_words(df: DataFrame, bloom: BloomFilter) -> DataFrame:
-    """Attach the filter's words to every row through a one-row broadcast."""
-    return one_row_lookup(df, _dense_words(df.sparkSession, bloom))
+def _with_words(df: DataFrame, bloom: BloomFilter) -> DataFrame:
+    # A subquery may not appear inside a lambda, so the array is projected first.
+    return df.withColumn("__bloom_words", bloom_words(df.sparkSession, bloom))
 
 
 def bloom_filter_rows(df: DataFrame, bloom: BloomFilter, key: Column) -> DataFrame:
     """Rows whose ``key`` may be in the filter."""
-    return with_bloom_words(df, bloom).where(might_contain(key, bloom)).drop("__bloom_words")
+    cols = df.columns
+    return _with_words(df, bloom).where(might_contain(key, bloom, F.col("__bloom_words"))).select(*cols)
 
 
 def bloom_filter_any_token(df: DataFrame, bloom: BloomFilter, tokens: Column) -> DataFrame:
     """Rows where at least one element of ``tokens`` may be in the filter."""
-    return (
-        with_bloom_words(df, bloom)
-        .where(F.exists(tokens, lambda t: might_contain(t, bloom)))
-        .drop("__bloom_words")
-    )
+    cols = df.columns
+    words = F.col("__bloom_words")
+    return _with_words(df, bloom).where(F.exists(tokens, lambda t: might_contain(t, bloom, words))).select(*cols)

@@ -45,17 +45,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df), True
     return df, False
-
-
-def one_row_lookup(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``.
-
-    The row is broadcast and joined on a constant key, so ``df`` is not shuffled.
-    Used to ship a bounded value (a Bloom filter's bits, a word list) to all tasks.
-    """
-    key = "__lookup_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(row.withColumn(key, F.lit(0))), key)
-        .drop(key)
-    )

@@ -2,7 +2,8 @@
 
 Rows come from ``spark.range`` split over the requested tasks; every field is a
 seeded hash of the row number, so the same parameters always give the same rows
-and no task needs any other's state. The word list is shipped as one array.
+and no task needs any other's state. The word list is shipped to every task as
+one array, a scalar subquery evaluated once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.session import one_row_lookup
 
 
 def _uniform(seed: int, row, salt: int, bound: int):
@@ -36,9 +36,9 @@ def generate_comments(
     span_ms = int((end - start).total_seconds() * 1000)
     start_ntz = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     vocab = words.where(F.col(word_col).isNotNull() & (F.col(word_col) != "")).agg(
-        F.array_sort(F.collect_set(word_col)).alias("__words")
-    )
-    rows = spark.range(0, tasks * rows_per_task, 1, tasks)
+        F.array_sort(F.collect_set(word_col))
+    ).scalar()
+    rows = spark.range(0, tasks * rows_per_task, 1, tasks).withColumn("__words", vocab)
     r = F.col("id")
     n_words = (_uniform(seed, r, 7, max_words) + 1).cast("int")
     text = F.array_join(
@@ -49,7 +49,7 @@ def generate_comments(
         " ",
     )
     ts = F.timestamp_add("MILLISECOND", _uniform(seed, r, 6, span_ms), start_ntz)
-    return one_row_lookup(rows, vocab).select(
+    return rows.select(
         _uniform(seed, r, 1, 1_000_000_000).alias("id"),
         _uniform(seed, r, 2, 100_000_000).alias("post_id"),
         _uniform(seed, r, 3, 1_000_000).alias("user_id"),

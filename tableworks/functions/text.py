@@ -24,8 +24,8 @@ BASIC_ENTITIES = [
     ("&amp;", "&"),
 ]
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DUMP_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DUMP_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -37,12 +37,12 @@ def strip_control(c: str | Column) -> Column:
 
     Spark's ``trim`` removes spaces only; tabs, CR and LF count here too.
     """
-    return F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strip_one_trailing_cr(c: str | Column) -> Column:
     """Drop one carriage return at the end of a line, as left by CR LF files."""
-    return F.regexp_replace(col_of(c), "\r$", "")
+    return F.regexp_replace(col_of(c), r"\r\z", "")
 
 
 def whitespace_tokens(c: str | Column) -> Column:

@@ -25,7 +25,7 @@ _BAD_AMPERSAND = r"&(?!(?:lt|gt|amp|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
 
 def element_pattern(tag: str) -> str:
     """Full-line pattern of one empty element ``<tag .../>`` with quoted attributes."""
-    return r"^<" + tag + r"(?:" + _S + r"+" + _NAME + _S + r"*=" + _S + r"*" + _VALUE + r")*" + _S + r"*/>$"
+    return r"^<" + tag + r"(?:" + _S + r"+" + _NAME + _S + r"*=" + _S + r"*" + _VALUE + r")*" + _S + r"*/>\z"
 
 
 def is_record_line(trimmed: Column, tag: str = "row") -> Column:
@@ -103,7 +103,7 @@ def escape_xml_attribute(c: str | Column) -> Column:
         F.array_join(
             F.transform(
                 F.regexp_extract_all(out, F.lit(r"[\x00-\x1F]|[^\x00-\x1F]+"), 0),
-                lambda p: F.when(p.rlike(r"^[\x00-\x1F]$"), F.concat(F.lit("&#x"), F.hex(F.ascii(p)), F.lit(";"))).otherwise(p),
+                lambda p: F.when(p.rlike(r"^[\x00-\x1F]\z"), F.concat(F.lit("&#x"), F.hex(F.ascii(p)), F.lit(";"))).otherwise(p),
             ),
             "",
         ),

@@ -64,7 +64,7 @@ def read_xml_records(spark: SparkSession, path: str, schema: T.StructType, tag:
     child_fields = lst.dataType.elementType.fields
     lines = spark.read.text(path)
     # Values are written with '<' and '>' escaped, so an element never holds a bare one.
-    open_re = r"^(<" + tag + r"[^<>]*)>(.*)</" + tag + r">$"
+    open_re = r"^(<" + tag + r"[^<>]*)>(.*)</" + tag + r">\z"
     parsed = lines.select(
         F.regexp_extract("value", open_re, 1).alias("__head"),
         F.regexp_extract("value", open_re, 2).alias("__body"),

@@ -60,3 +60,15 @@ def test_rows_with_any_key_exact_and_large_key_path_agree(spark):
     small = sorted(r.id for r in FL.rows_with_any_key(df, tokens, keys, "word", "id").collect())
     large = sorted(r.id for r in FL.rows_with_any_key(df, tokens, keys, "word", "id", max_keys=0).collect())
     assert small == large == [1, 3, 3]
+
+
+def test_strict_number_and_time_parsing(spark):
+    from tableworks.functions.text import parse_dump_timestamp, parse_int, parse_long, strip_one_trailing_cr
+
+    df = spark.createDataFrame([("12",), ("12\n",), (" 12",), ("+1",), ("-7",), ("99999999999",), ("a\r\r",)], "v string")
+    got = df.select(parse_long("v").alias("l"), parse_int("v").alias("i"), strip_one_trailing_cr("v").alias("s")).collect()
+    assert [r.l for r in got] == [12, None, None, None, -7, 99999999999, None]
+    assert [r.i for r in got] == [12, None, None, None, -7, None, None]
+    assert got[-1].s == "a\r"
+    ts = spark.createDataFrame([("2012-05-01T09:00:00.999",), ("2012-13-45T09:00:00.000",), ("2012-05-01T09:00:00.999\n",)], "v string")
+    assert [r.t is not None for r in ts.select(parse_dump_timestamp("v").alias("t")).collect()] == [True, False, False]

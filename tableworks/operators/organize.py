@@ -127,24 +127,3 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame, key: str, order
     union = inc if current is None else current.select(*cols).withColumn("__src", F.lit(1)).unionByName(inc)
     ordering = [F.col(o) for o in order] + [F.col("__src")]
     return latest_per_key(union, key, ordering).drop("__src")
-
-
-def next_version_path(spark: SparkSession, root: str) -> tuple[str | None, str]:
-    """(latest committed version folder or None, folder for the next version).
-
-    A version is committed by writing its folder in full; readers take the highest
-    numbered folder that holds a ``_SUCCESS`` marker, so a failed write is ignored.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    versions = []
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    latest = max(versions) if versions else None
-    nxt = 0 if latest is None else latest + 1
-    return (None if latest is None else f"{root}/v={latest:08d}"), f"{root}/v={nxt:08d}"

@@ -15,6 +15,7 @@ from tableworks.sources import dump as D
 from tableworks.sources import generate as G
 from tableworks.sources import kv as KV
 from tableworks.sources import lines as L
+from tableworks.sources import versions as V
 from tableworks.sources import xml_records as X
 from tableworks.sources.schemas import read_table
 
@@ -133,13 +134,13 @@ def _winning_users(spark: SparkSession, base_dir: str, required: list[str]) -> D
 def export_reputation(spark: SparkSession, base_dir: str, store: str, hash_name: str, hosts: int) -> DataFrame:
     """Commit one entry per user (the winning reputation) as a new version of the store."""
     entries = KV.kv_entries(_winning_users(spark, base_dir, ["id", "reputation"]), "id", "reputation", hash_name, hosts)
-    current, nxt = O.next_version_path(spark, store)
+    current = V.latest_version_path(spark, store)
     if current is not None:
         kept = spark.read.schema(KV.STORE_SCHEMA).parquet(current)
         kept = kept.join(entries.select("hash_name", "field"), ["hash_name", "field"], "left_anti")
         entries = kept.unionByName(entries)
-    KV.write_store(entries, nxt)
-    return spark.read.schema(KV.STORE_SCHEMA).parquet(nxt)
+    path = V.commit_new_version(entries, store, KV.write_store)
+    return spark.read.schema(KV.STORE_SCHEMA).parquet(path)
 
 
 def reputation_kv_export(spark: SparkSession, base_dir: str, hash_name: str = KV_HASH_NAME, hosts: int = KV_HOSTS) -> DataFrame:

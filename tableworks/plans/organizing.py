@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tableworks.operators import filters as FL
 from tableworks.operators import organize as O
 from tableworks.session import new_output_dir
+from tableworks.sources import versions as V
 from tableworks.sources.schemas import USERS, read_table
 
 SORTED_FILES = 5
@@ -93,15 +94,14 @@ def post_tag_bins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_users(spark: SparkSession, target: str, incoming: DataFrame) -> str:
     """Upsert user rows into the versioned users table at ``target``; returns the new version."""
-    current_path, next_path = O.next_version_path(spark, target)
+    current_path = V.latest_version_path(spark, target)
     current = None if current_path is None else spark.read.schema(USERS).parquet(current_path)
     merged = O.merge_latest(current, incoming.select(*USERS.fieldNames()), "id", ["last_access_date", "reputation"])
-    merged.write.mode("errorifexists").parquet(next_path)
-    return next_path
+    return V.commit_new_version(merged, target)
 
 
 def read_current_users(spark: SparkSession, target: str) -> DataFrame:
-    current_path, _ = O.next_version_path(spark, target)
+    current_path = V.latest_version_path(spark, target)
     if current_path is None:
         return spark.createDataFrame([], USERS)
     return spark.read.schema(USERS).parquet(current_path)

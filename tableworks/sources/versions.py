@@ -1,0 +1,43 @@
+"""Versioned tables: each write is a whole new version, committed through a log.
+
+A version's data is written to its own folder first; only then is its number
+appended to a small commit log beside the data. Readers take the highest logged
+version, so a write that failed part-way is never seen, and no folder is ever
+overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _log(root: str) -> str:
+    return f"{root}/_versions"
+
+
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest committed version of the table at ``root``, or None."""
+    try:
+        latest = spark.read.schema("version bigint").parquet(_log(root)).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    return None if latest is None else f"{root}/v={latest:08d}"
+
+
+def _parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def commit_new_version(df: DataFrame, root: str, write: Callable[[DataFrame, str], None] = _parquet) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and commit it."""
+    spark = df.sparkSession
+    current = latest_version_path(spark, root)
+    version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
+    path = f"{root}/v={version:08d}"
+    write(df, path)
+    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(_log(root))
+    return path

@@ -169,3 +169,44 @@ SELECT * EXCLUDE (rn) FROM (
   FROM users)
 WHERE rn = 1
 """
+
+
+def question_answer_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per question: answers found, their best score, and the accepted answer's score.
+
+    Posts are one row per distinct id. Answers (every post that is not a question)
+    are counted per parent on the map side before the join with the questions, so
+    a question with a third of all answers costs one partial row per task. The
+    accepted answer is looked up by id among all posts; it is null when that post
+    does not exist.
+    """
+    posts = read_table(spark, base_dir, "posts").dropDuplicates(["id"])
+    questions = posts.where(F.col("post_type_id") == 1).select("id", "accepted_answer_id")
+    answers = (
+        posts.where((F.col("post_type_id").isNull() | (F.col("post_type_id") != 1)) & F.col("parent_id").isNotNull())
+        .groupBy(F.col("parent_id").alias("__qid"))
+        .agg(F.count(F.lit(1)).alias("answers"), F.max("score").alias("best_answer_score"))
+    )
+    scores = posts.select(F.col("id").alias("__aid"), F.col("score").alias("accepted_answer_score"))
+    return (
+        questions.join(answers, F.col("id") == F.col("__qid"), "left")
+        .join(scores, F.col("accepted_answer_id") == F.col("__aid"), "left")
+        .select(
+            "id",
+            F.coalesce("answers", F.lit(0)).alias("answers"),
+            "best_answer_score",
+            "accepted_answer_id",
+            "accepted_answer_score",
+        )
+    )
+
+
+QUESTION_ANSWER_STATS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM posts),
+q AS (SELECT id, accepted_answer_id FROM p WHERE post_type_id = 1),
+a AS (SELECT parent_id, count(*) AS answers, max(score) AS best_answer_score FROM p
+      WHERE (post_type_id IS NULL OR post_type_id <> 1) AND parent_id IS NOT NULL GROUP BY parent_id)
+SELECT q.id, coalesce(a.answers, 0) AS answers, a.best_answer_score, q.accepted_answer_id,
+       s.score AS accepted_answer_score
+FROM q LEFT JOIN a ON a.parent_id = q.id LEFT JOIN p s ON s.id = q.accepted_answer_id
+"""

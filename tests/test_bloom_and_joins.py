@@ -124,9 +124,10 @@ def test_word_overlap_pairs_match_brute_force(spark):
         (16, "fast red is  "),
     ]
     df = spark.createDataFrame(rows, "id long, text string")
-    got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text").collect()}
-    assert got == brute_force_pairs(rows)
-    assert (10, 11, ("bike", "is", "red")) in got and (11, 10, ("bike", "is", "red")) in got
+    for bound in (5_000_000, 0):
+        got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text", max_postings=bound).collect()}
+        assert got == brute_force_pairs(rows)
+        assert (10, 11, ("bike", "is", "red")) in got and (11, 10, ("bike", "is", "red")) in got
 
 
 def test_word_overlap_pairs_on_a_table_match_brute_force(spark):
@@ -135,8 +136,10 @@ def test_word_overlap_pairs_on_a_table_match_brute_force(spark):
     comments = read_table(spark, os.path.join(data_root(), "sf0.001"), "comments").limit(300)
     rows = [(r.id, r.text) for r in comments.collect()]
     df = spark.createDataFrame(rows, "id long, text string")
-    got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text").collect()}
-    assert got == brute_force_pairs(rows)
+    expected = brute_force_pairs(rows)
+    for bound in (5_000_000, 0):
+        got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text", max_postings=bound).collect()}
+        assert got == expected
 
 
 def test_cross_join_multiplies_rows(spark):

@@ -1,0 +1,78 @@
+"""A data source that reads one named hash of the sharded store, one task per host.
+
+Each input partition is one store host; its task reads only that host's entries
+of the requested hash from the store snapshot (a Parquet table of ``host,
+hash_name, field, value``), with the host and hash filters applied by the Arrow
+scan. Nothing is de-duplicated: the same field on two hosts gives two rows.
+
+The classes are built inside a function so that they travel to Python workers by
+value, and tasks need not import this package.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMA = "host string, field string, value string"
+SOURCE_NAME = "store_hash"
+
+
+def store_hash_source():
+    """The data source class: ``spark.read.format("store_hash")`` with options
+    ``path``, ``hash`` and ``hosts`` (comma-separated)."""
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    class HostPartition(InputPartition):
+        def __init__(self, host: str):
+            self.host = host
+
+    class StoreHashReader(DataSourceReader):
+        def __init__(self, options):
+            self.path = options["path"]
+            self.hash_name = options["hash"]
+            self.hosts = [h for h in options.get("hosts", "").split(",") if h]
+
+        def partitions(self):
+            return [HostPartition(h) for h in self.hosts]
+
+        def read(self, partition):
+            import pyarrow.dataset as ds
+
+            path = self.path[len("file:") :] if self.path.startswith("file:") else self.path
+            table = ds.dataset(path, format="parquet").to_table(
+                columns=["host", "field", "value"],
+                filter=(ds.field("host") == partition.host) & (ds.field("hash_name") == self.hash_name),
+            )
+            yield from table.to_batches()
+
+    class StoreHashSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return SOURCE_NAME
+
+        def schema(self) -> str:
+            return SCHEMA
+
+        def reader(self, schema):
+            return StoreHashReader(self.options)
+
+    return StoreHashSource
+
+
+def read_hash(spark: SparkSession, path: str, hash_name: str, hosts: list[str]) -> DataFrame:
+    """All entries of ``hash_name`` from every listed host, one task per host."""
+    if not hosts:
+        return spark.createDataFrame([], SCHEMA)
+    spark.dataSource.register(store_hash_source())
+    return (
+        spark.read.format(SOURCE_NAME)
+        .option("path", path)
+        .option("hash", hash_name)
+        .option("hosts", ",".join(hosts))
+        .load()
+    )
+
+
+def store_hosts(entries: DataFrame) -> list[str]:
+    """The distinct hosts of a store snapshot: a short list, one per store host."""
+    return sorted(r["host"] for r in entries.select("host").distinct().collect())

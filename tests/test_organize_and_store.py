@@ -165,3 +165,17 @@ def test_hotlist_keys_strip_one_carriage_return(spark, tmp_path):
     # Invented word list for the test.
     spark.createDataFrame([("chain\r",), ("chain",), (" Bike\r\r",), ("\r",)], "word string").write.parquet(f"{tmp_path}/hotlist.parquet")
     assert Counter(r.word for r in filtering.hotlist_keys(spark, str(tmp_path)).collect()) == Counter(["chain", "chain", " Bike\r"])
+
+
+def test_hash_import_reads_one_partition_per_host(spark):
+    from tableworks.sources import kv_reader
+    from tableworks.sources.schemas import table_path
+
+    base = os.path.join(data_root(), "sf0.001")
+    entries = read_table(spark, base, "kv_entries")
+    hosts = kv_reader.store_hosts(entries)
+    df = kv_reader.read_hash(spark, table_path(base, "kv_entries"), "user_reputation", hosts)
+    assert df.rdd.getNumPartitions() == len(hosts)
+    expected = entries.where(F.col("hash_name") == "user_reputation").select("host", "field", "value")
+    assert sorted(df.collect()) == sorted(expected.collect())
+    assert kv_reader.read_hash(spark, table_path(base, "kv_entries"), "no_such_hash", hosts).count() == 0

@@ -89,6 +89,11 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
     return BloomFilter(path, int(row["num_bits"]), int(row["num_hashes"]))
 
 
+def fits_broadcast(bloom: BloomFilter) -> bool:
+    """Whether the filter is small enough to ship to every task."""
+    return bloom.num_bits <= MAX_BROADCAST_BITS
+
+
 def _dense_words(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
     """One row holding all words of the filter as a dense ``array<bigint>``."""
     if bloom.num_bits > MAX_BROADCAST_BITS:

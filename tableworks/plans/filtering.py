@@ -57,9 +57,15 @@ def hotlist_bloom_build(spark: SparkSession, base_dir: str, p: float = HOTWORD_F
 
 
 def comment_hotword_bloom_filter(spark: SparkSession, base_dir: str, p: float = HOTWORD_FALSE_POSITIVE_RATE) -> DataFrame:
-    """Comments with a token the saved hot-word filter may contain (false positives allowed)."""
+    """Comments with a token the saved hot-word filter may contain (false positives allowed).
+
+    A filter too large to ship to every task gives way to the exact check, whose
+    rows are a subset with no false positives.
+    """
     saved, _ = build_hotlist_bloom(spark, base_dir, p)
     bloom = B.load_bloom(spark, saved.path)
+    if not B.fits_broadcast(bloom):
+        return comment_hotword_exact_filter(spark, base_dir)
     comments = read_table(spark, base_dir, "comments")
     return B.bloom_filter_any_token(comments, bloom, whitespace_tokens(F.col("text")))
 

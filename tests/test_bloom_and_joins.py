@@ -153,3 +153,13 @@ def test_cross_join_multiplies_rows(spark):
 def test_whitespace_tokens_never_empty(spark):
     df = spark.createDataFrame([("  a\t\x0bb \r\n",)], "text string")
     assert df.select(whitespace_tokens(F.col("text")).alias("t")).first().t == ["a", "b"]
+
+
+def test_oversized_filter_is_skipped_with_the_same_join(spark):
+    users = fixtures.users(spark).where(F.col("reputation") > 1500).select(F.col("id").alias("user_id"))
+    comments = fixtures.comments(spark).select(F.col("id").alias("comment_id"), F.col("user_id").alias("comment_user_id"))
+    bloom, _ = B.build_bloom(users, "user_id", new_output_dir(spark, "test_big_bloom"))
+    huge = B.BloomFilter(bloom.path, B.MAX_BROADCAST_BITS + 1, bloom.num_hashes)
+    assert not B.fits_broadcast(huge)
+    got = J.bloom_prefiltered_join(users, comments, "user_id", "comment_user_id", "left", huge)
+    assert got.count() == 4

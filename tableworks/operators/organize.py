@@ -55,14 +55,15 @@ def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, chil
 
     Parents are one row per distinct key; repeated child rows count once; children
     with no parent are dropped and parents with none get an empty list. Children
-    are combined per key on the map side before the shuffle; the join then reuses
-    the aggregate's partitioning.
+    are combined per key on the map side before the shuffle (a hash set per key
+    drops repeats in linear time, even for a parent holding a large share of all
+    children); the join then reuses the aggregate's partitioning.
     """
     element = F.struct(*child_fields)
     nested = (
         children.where(F.col(child_key).isNotNull())
         .groupBy(F.col(child_key).alias("__pk"))
-        .agg(F.array_sort(F.array_distinct(F.collect_list(element))).alias(name))
+        .agg(F.array_sort(F.collect_set(element)).alias(name))
     )
     out = parents.dropDuplicates([parent_key]).join(nested, F.col(parent_key) == F.col("__pk"), "left")
     empty = F.array().cast(nested.schema[name].dataType)

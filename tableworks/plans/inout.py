@@ -76,6 +76,11 @@ def dump_ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.rejected_lines(read_table(spark, base_dir, "dump_lines"))
 
 
+def dump_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dump file: record lines, typed rows, rejects and rows with unparseable values."""
+    return D.ingest_summary(read_table(spark, base_dir, "dump_lines"))
+
+
 def multi_source_line_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dump lines and tab-separated result lines in one frame, marked by origin."""
     return L.label_lines(

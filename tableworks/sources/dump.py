@@ -89,3 +89,36 @@ def ingest_entity(lines: DataFrame, entity: str) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Record lines of any dump file that cannot become a typed row, untrimmed."""
     return classify_records(lines).where(F.col("status") == "reject").select("source_file", "line_no", "line")
+
+
+def bad_value_flags(classified: DataFrame) -> Column:
+    """True for an ``ok`` record holding a present, non-empty attribute that its
+    entity's typed column could not parse (a bad date, junk in a number)."""
+    checks = []
+    for entity, schema in ENTITY_SCHEMAS.items():
+        failed = []
+        for field in schema.fields:
+            if isinstance(field.dataType, T.StringType) or field.name == "id":
+                continue
+            raw = F.col("attrs")[attribute_name(field.name)]
+            failed.append(raw.isNotNull() & (raw != "") & _typed(raw, field.dataType).isNull())
+        any_failed = failed[0]
+        for f in failed[1:]:
+            any_failed = any_failed | f
+        checks.append((entity, any_failed))
+    out = F.lit(False)
+    for entity, cond in checks:
+        out = F.when(F.col("entity") == entity, F.coalesce(cond, F.lit(False))).otherwise(out)
+    return (F.col("status") == "ok") & out
+
+
+def ingest_summary(lines: DataFrame) -> DataFrame:
+    """Per dump file: its entity, record lines, typed rows, rejects, and typed rows
+    with at least one value that became null because it did not parse."""
+    classified = classify_records(lines.withColumn("entity", entity_of(F.col("source_file"))))
+    return classified.groupBy("source_file", "entity").agg(
+        F.count(F.lit(1)).alias("record_lines"),
+        F.count_if(F.col("status") == "ok").alias("typed_rows"),
+        F.count_if(F.col("status") == "reject").alias("rejects"),
+        F.count_if(bad_value_flags(classified)).alias("rows_with_bad_values"),
+    )

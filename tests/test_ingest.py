@@ -131,3 +131,51 @@ def test_unparseable_lines_are_dropped(spark):
 def test_entity_names(spark):
     df = spark.createDataFrame([("a/Users.xml",), ("b/Posts.xml",), ("c/Comments.xml",), ("d/Votes.xml",)], "f string")
     assert [r.e for r in df.select(D.entity_of(F.col("f")).alias("e")).collect()] == ["users", "posts", "comments", None]
+
+
+TYPED = {
+    "Users.xml": {"Reputation": "int", "CreationDate": "ts", "LastAccessDate": "ts", "Views": "int", "UpVotes": "int", "DownVotes": "int", "Age": "int"},
+    "Posts.xml": {
+        "PostTypeId": "int", "ParentId": "long", "AcceptedAnswerId": "long", "CreationDate": "ts", "Score": "int", "ViewCount": "int",
+        "OwnerUserId": "long", "LastEditorUserId": "long", "LastEditDate": "ts", "LastActivityDate": "ts", "AnswerCount": "int",
+        "CommentCount": "int", "FavoriteCount": "int", "ClosedDate": "ts", "CommunityOwnedDate": "ts",
+    },
+    "Comments.xml": {"PostId": "long", "Score": "int", "CreationDate": "ts", "UserId": "long"},
+}
+BITS = {"int": 31, "long": 63}
+
+
+def bad_value(kind: str, value: str) -> bool:
+    if kind in BITS:
+        return not re.fullmatch(r"-?[0-9]+", value) or not -(2 ** BITS[kind]) <= int(value) < 2 ** BITS[kind]
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}", value):
+        return True
+    try:
+        dt.datetime.strptime(value, "%Y-%m-%dT%H:%M:%S.%f")
+        return False
+    except ValueError:
+        return True
+
+
+def test_ingest_summary_counts_match_an_xml_parser(spark):
+    from tableworks.plans import inout
+
+    base = os.path.join(data_root(), "odd")
+    got = {(r.source_file): (r.entity, r.record_lines, r.typed_rows, r.rejects, r.rows_with_bad_values) for r in inout.dump_ingest_summary(spark, base).collect()}
+    expected = {}
+    for r in read_table(spark, base, "dump_lines").collect():
+        st = python_status(r.line)
+        if st is None:
+            continue
+        suffix = next((s for s in TYPED if r.source_file.endswith(s)), None)
+        entity = {"Users.xml": "users", "Posts.xml": "posts", "Comments.xml": "comments"}.get(suffix)
+        e = expected.setdefault(r.source_file, [entity, 0, 0, 0, 0])
+        e[1] += 1
+        if st[0] == "ok":
+            e[2] += 1
+            attrs = {k: v.strip(CONTROL) for k, v in ET.fromstring(r.line.strip(CONTROL)).attrib.items()}
+            if suffix and any(v != "" and bad_value(kind, v) for k, kind in TYPED[suffix].items() if (v := attrs.get(k)) is not None):
+                e[4] += 1
+        else:
+            e[3] += 1
+    assert got == {k: tuple(v) for k, v in expected.items()}

@@ -28,16 +28,16 @@ GENERATION_ROWS_PER_TASK = 100
 DEFAULT_SEED = 42
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Parse dump lines once and write the users, posts and comments tables and the
-    quarantine of rejected lines under ``out_dir``; returns the four paths.
+def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str, entities: tuple[str, ...] = tuple(D.ENTITY_SCHEMAS)) -> dict[str, str]:
+    """Parse dump lines once and write the typed tables of ``entities`` and the
+    quarantine of rejected lines under ``out_dir``; returns their paths.
 
-    The classified lines are persisted so the four writes share one parse.
+    The classified lines are persisted so the writes share one parse.
     """
     classified = D.classify_records(lines.withColumn("entity", D.entity_of(F.col("source_file")))).persist()
     try:
         paths = {}
-        for entity in D.ENTITY_SCHEMAS:
+        for entity in entities:
             paths[entity] = f"{out_dir}/{entity}"
             D.typed_rows(classified.where(F.col("entity") == entity), entity).write.mode("errorifexists").parquet(paths[entity])
         paths["quarantine"] = f"{out_dir}/quarantine"
@@ -51,7 +51,7 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str
 
 def _ingest_one(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     lines = read_table(spark, base_dir, "dump_lines").where(F.col("source_file").endswith(D.ENTITY_FILE_SUFFIX[entity]))
-    paths = ingest_dump(spark, lines, new_output_dir(spark, f"dump_{entity}"))
+    paths = ingest_dump(spark, lines, new_output_dir(spark, f"dump_{entity}"), (entity,))
     schema = D.typed_rows(D.classify_records(lines), entity).schema
     return spark.read.schema(schema).parquet(paths[entity])
 

@@ -179,3 +179,24 @@ def test_hash_import_reads_one_partition_per_host(spark):
     expected = entries.where(F.col("hash_name") == "user_reputation").select("host", "field", "value")
     assert sorted(df.collect()) == sorted(expected.collect())
     assert kv_reader.read_hash(spark, table_path(base, "kv_entries"), "no_such_hash", hosts).count() == 0
+
+
+def test_year_and_bin_outputs_are_separate_folders(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    users = read_table(spark, base, "users").where(F.col("last_access_date").isNotNull())
+    path = new_output_dir(spark, "test_years")
+    O.write_partitioned(users.select(F.year("last_access_date").alias("year"), "id"), "year", path)
+    local = path.replace("file:", "")
+    folders = sorted(f for f in os.listdir(local) if f.startswith("year="))
+    years = sorted({r.y for r in users.select(F.year("last_access_date").alias("y")).collect()})
+    assert folders == [f"year={y}" for y in years]
+    back = spark.read.parquet(path)
+    assert back.count() == users.count()
+
+    bins = spark.createDataFrame([("chain-tag", 1), ("bike-post", 1), ("bike-post", 2)], "bin string, id long")
+    out = new_output_dir(spark, "test_bins")
+    O.write_named_outputs(bins, "bin", out, ["chain-tag", "bike-post", "wheels-tag"])
+    local = out.replace("file:", "")
+    assert sorted(f for f in os.listdir(local) if f.startswith("bin=")) == ["bin=bike-post", "bin=chain-tag"]
+    counts = {r.bin: r.rows for r in spark.read.json(f"{out}/_counts").collect()}
+    assert counts == {"chain-tag": 1, "bike-post": 2, "wheels-tag": 0}

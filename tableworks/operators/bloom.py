@@ -45,12 +45,26 @@ def bloom_size(n: int, p: float) -> tuple[int, int]:
     return m, k
 
 
+def key_hashes(key: Column, num_bits: int) -> Column:
+    """The two base hashes of a key, reduced modulo ``m``, as ``struct(a, b)``."""
+    s = key.cast("string")
+    return F.struct(
+        F.pmod(F.xxhash64(s), F.lit(num_bits)).alias("a"),
+        F.pmod(F.hash(s).cast("bigint"), F.lit(num_bits)).alias("b"),
+    )
+
+
+def positions_from_hashes(h: Column, num_bits: int, num_hashes: int) -> Column:
+    """Array of the ``k`` bit positions ``(a + i * b) mod m`` from precomputed hashes."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
+        lambda i: F.pmod(h["a"] + i.cast("bigint") * h["b"], F.lit(num_bits)),
+    )
+
+
 def bit_positions(key: Column, num_bits: int, num_hashes: int) -> Column:
     """Array of the key's ``k`` bit positions in ``[0, m)``."""
-    s = key.cast("string")
-    a = F.pmod(F.xxhash64(s), F.lit(num_bits))
-    b = F.pmod(F.hash(s).cast("bigint"), F.lit(num_bits))
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)), lambda i: F.pmod(a + i.cast("bigint") * b, F.lit(num_bits)))
+    return positions_from_hashes(key_hashes(key, num_bits), num_bits, num_hashes)
 
 
 def build_bloom(keys: DataFrame, key: str, path: str, n: int | None = None, p: float = 0.01) -> tuple[BloomFilter, DataFrame]:
@@ -112,8 +126,13 @@ def bloom_words(spark: SparkSession, bloom: BloomFilter) -> Column:
 
 def might_contain(key: Column, bloom: BloomFilter, words: Column) -> Column:
     """True when every one of the key's bits is set in ``words`` (false positives possible)."""
+    return hashes_might_contain(key_hashes(key, bloom.num_bits), bloom, words)
+
+
+def hashes_might_contain(h: Column, bloom: BloomFilter, words: Column) -> Column:
+    """``might_contain`` from a key's precomputed ``key_hashes``."""
     return F.forall(
-        bit_positions(key, bloom.num_bits, bloom.num_hashes),
+        positions_from_hashes(h, bloom.num_bits, bloom.num_hashes),
         lambda pos: F.call_function("shiftright", F.get(words, (pos / 64).cast("int")), (pos % 64).cast("int")).bitwiseAND(F.lit(1)) == 1,
     )
 
@@ -133,4 +152,6 @@ def bloom_filter_any_token(df: DataFrame, bloom: BloomFilter, tokens: Column) ->
     """Rows where at least one element of ``tokens`` may be in the filter."""
     cols = df.columns
     words = F.col("__bloom_words")
-    return _with_words(df, bloom).where(F.exists(tokens, lambda t: might_contain(t, bloom, words))).select(*cols)
+    # Each token is hashed once; its k positions all derive from that pair.
+    hashed = F.transform(tokens, lambda t: key_hashes(t, bloom.num_bits))
+    return _with_words(df, bloom).where(F.exists(hashed, lambda h: hashes_might_contain(h, bloom, words))).select(*cols)

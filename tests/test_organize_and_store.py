@@ -49,6 +49,7 @@ def test_shuffled_output_is_a_seeded_permutation(spark):
         return [r.id for r in sorted(rows.collect(), key=lambda r: (r.f, r.i))]
 
     a, b, c = map(order, paths)
+    assert spark.read.parquet(paths[0]).select("_metadata.file_name").distinct().count() == 4
     assert sorted(a) == list(range(3000))
     assert a == b and a != c and a != sorted(a)
 

@@ -1,0 +1,36 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tableworks.session import shared_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``links(a, b)`` can reach, as ``(node, root)``.
+
+    Each round hangs the neighbours of every node under the smallest of them, first the
+    larger neighbours and then the smaller ones, until every component is a star around
+    its smallest node. The number of links never grows, and the number of rounds grows
+    with the logarithm of the longest path. Null nodes and links of a node to itself are
+    ignored, repeated links count once.
+    """
+    spark = links.sparkSession
+    spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+    pairs = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
+    before = state(pairs)
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        smallest = both.groupBy("node").agg(F.least(F.col("node"), F.min("root")).alias("top"))
+        pairs = both.join(smallest, "node").where(F.col("root") > F.col("node")).select(F.col("root").alias("node"), F.col("top").alias("root")).distinct()
+        pairs = pairs.checkpoint()
+        smallest = pairs.groupBy("node").agg(F.min("root").alias("top"))
+        moved = pairs.join(smallest, "node").where(F.col("root") != F.col("top")).select(F.col("root").alias("node"), F.col("top").alias("root"))
+        pairs = moved.unionByName(smallest.withColumnRenamed("top", "root")).distinct().checkpoint()
+        after = state(pairs)
+        if after == before:
+            return pairs
+        before = after

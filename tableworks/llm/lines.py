@@ -51,7 +51,7 @@ def drop_recurring_lines(
     """
     spark = docs.sparkSession
     spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    texts = docs.select("text", F.md5("text").alias("text_key"))
+    texts = docs.select("text", F.unhex(F.md5("text")).alias("text_key"))
     # A leaf of the tree: the number of words and the opening. Neighbours are told apart by their openings alone.
     with_neighbours = let(F.split("text", "\n"), lambda lines: let(
         F.transform(lines, lambda line: opening(line, depth)),
@@ -92,7 +92,7 @@ def drop_recurring_lines(
     dropped = placed.join(recurring.select("template"), "template").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
 
     plain = docs.drop("n_lines", "n_dropped")
-    joined = plain.withColumn("_key", F.md5("text")).join(dropped.withColumnRenamed("text_key", "_key").withColumnRenamed("dropped", "_dropped"), "_key", "left")
+    joined = plain.withColumn("_key", F.unhex(F.md5("text"))).join(dropped.withColumnRenamed("text_key", "_key").withColumnRenamed("dropped", "_dropped"), "_key", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     counts = {"n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}
     return (

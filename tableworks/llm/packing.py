@@ -11,6 +11,7 @@ counts are rounded down, and what remains is packed largest first.
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -20,39 +21,64 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tableworks.llm.numbering import number_within
 
 END = (0).to_bytes(4, "little")
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words whose ids a worker remembers before it starts afresh; about 200 MB.
+REMEMBERED = 1_000_000
+CLOSING = b".,;:!?)"
 
 
 class WordEncoder:
     """Token ids of texts, with the ids of words seen before remembered.
 
-    For tokenizers that never join characters across white space, such as those that drop it.
+    For tokenizers that put text in lower case, drop white space and split letters from
+    punctuation. Words then have the same ids wherever they stand, so each is only
+    encoded once, and without the punctuation after it.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        # Latin-1 words need no other normalisation than lower case, which takes half of the time.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-        known = self.ids
         for text in texts:
-            words = text.split()
-            try:
-                yield b"".join([known[w] for w in words])
-            except KeyError:
-                new = [w for w in set(words) if w not in known]
-                for w, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    known[w] = np.array(found.ids, "<u4").tobytes()
-                yield b"".join([known[w] for w in words])
+            words = text.lower().split()
+            ids = [*map(self.ids.get, words)]
+            if None in ids:
+                if len(self.ids) > REMEMBERED:
+                    self.ids.clear()
+                    ids = [None] * len(words)
+                new = [i for i, found in enumerate(ids) if found is None]
+                self.learn({words[i] for i in new})
+                for i in new:
+                    ids[i] = self.ids[words[i]]
+            yield b"".join(ids)
+
+    def learn(self, words: set[bytes]) -> None:
+        known, split = self.ids, []
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            if stem != word and stem[-1:].isalpha():
+                split.append((word, stem, word[len(stem) :]))
+        parts = words.difference(w for w, _, _ in split).union(*[x[1:] for x in split])
+        latin, other = [], []
+        for word in parts:
+            if word in known:
+                continue
+            text = word.decode()
+            (latin if max(text) < "\u0100" else other).append((word, text))
+        for tokenizer, own in ((self.plain, [(w, t.lower()) for w, t in latin]), (self.tokenizer, other)):
+            for (word, _), found in zip(own, tokenizer.encode_batch_fast([t for _, t in own], add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+        for word, stem, end in split:
+            known[word] = known[stem] + known[end]
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tableworks.functions.text import col_of
 
 _S = r"[ \t\r\n]"
-_NAME = r"[A-Za-z_:][A-Za-z0-9._:-]*"
+# Characters that may start an XML name, and those that may follow.
+_NAME_START = r":A-Z_a-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD"
+_NAME = "[" + _NAME_START + "][" + _NAME_START + r"0-9.\u00B7\u0300-\u036F\u203F-\u2040-]*"
 _VALUE = r"(?:\"[^\"]*\"|'[^']*')"
 
 # One attribute: white space, name, '=', quoted value (double or single quotes).
@@ -24,8 +26,8 @@ _BAD_AMPERSAND = r"&(?!(?:lt|gt|amp|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
 
 
 def element_pattern(tag: str) -> str:
-    """Full-line pattern of one empty element ``<tag .../>`` with quoted attributes."""
-    return r"^<" + tag + r"(?:" + _S + r"+" + _NAME + _S + r"*=" + _S + r"*" + _VALUE + r")*" + _S + r"*/>\z"
+    """Full-line pattern of one empty element, ``<tag .../>`` or ``<tag ...></tag>``, with quoted attributes."""
+    return r"^<" + tag + r"(?:" + _S + r"+" + _NAME + _S + r"*=" + _S + r"*" + _VALUE + r")*" + _S + r"*(?:/>|></" + tag + _S + r"*>)\z"
 
 
 def is_record_line(trimmed: Column, tag: str = "row") -> Column:
@@ -48,26 +50,45 @@ def attribute_raw_values(trimmed: Column) -> Column:
     )
 
 
-def is_well_formed_element(trimmed: Column, tag: str = "row") -> Column:
+def _code(digits: Column, base: int, controls: bool) -> Column:
+    """The character code that a numeric reference's digits name; null if no XML text may hold it.
+
+    ``controls`` also allows control characters, which XML 1.1 does as references.
+    """
+    short = F.regexp_replace(digits, "^0+(?=.)", "")
+    code = F.when(F.length(short) <= 7, F.conv(short, base, 10).cast("long"))
+    allowed = (code.between(0x1, 0x1F) if controls else code.isin(0x9, 0xA, 0xD)) | code.between(0x20, 0xD7FF) | code.between(0xE000, 0xFFFD) | code.between(0x10000, 0x10FFFF)
+    return F.when(allowed, code)
+
+
+def has_bad_reference(trimmed: Column, controls: bool = False) -> Column:
+    """True if an '&' starts no reference, or a numeric one names no XML character."""
+    named = lambda pattern, base: F.exists(F.regexp_extract_all(trimmed, F.lit(pattern), 1), lambda d: _code(d, base, controls).isNull())
+    return trimmed.rlike(_BAD_AMPERSAND) | (trimmed.contains("&#") & (named("&#([0-9]+);", 10) | named("&#x([0-9A-Fa-f]+);", 16)))
+
+
+def is_well_formed_element(trimmed: Column, tag: str = "row", controls: bool = False) -> Column:
     """One well-formed empty element: grammar, references, a single '<', unique names."""
     names = attribute_names(trimmed)
+    inside = F.regexp_replace(F.substring(trimmed, 2, 1 << 30), "></" + tag + _S + r"*>\z", "")
     return (
         trimmed.rlike(element_pattern(tag))
-        & ~trimmed.rlike(_BAD_AMPERSAND)
-        & (F.instr(F.substring(trimmed, 2, 1 << 30), "<") == 0)
+        & ~has_bad_reference(trimmed, controls)
+        & (F.instr(inside, "<") == 0)
         & (F.size(names) == F.size(F.array_distinct(names)))
     )
 
 
-def _code_point(hex_digits: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+def _character(digits: Column, base: int) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(_code(digits, base, True)), 8, "0")), "UTF-32")
 
 
 def decode_xml_entities(c: str | Column) -> Column:
     """Decode the five XML entities and numeric references, once.
 
     Values without '&' pass through untouched; others are split into references and
-    text runs, and each reference is replaced by its character.
+    text runs, and each reference is replaced by its character. References to what is no
+    XML character stay as they are.
     """
     c = col_of(c)
     pieces = F.regexp_extract_all(c, F.lit(r"&#[0-9]+;|&#x[0-9A-Fa-f]+;|&[a-z]+;|[^&]+|&"), 0)
@@ -80,8 +101,8 @@ def decode_xml_entities(c: str | Column) -> Column:
             .when(p == "&amp;", "&")
             .when(p == "&quot;", '"')
             .when(p == "&apos;", "'")
-            .when(p.startswith("&#x"), _code_point(F.substring(p, F.lit(4), n - 4)))
-            .when(p.startswith("&#"), _code_point(F.conv(F.substring(p, F.lit(3), n - 3), 10, 16)))
+            .when(p.startswith("&#x"), F.coalesce(_character(F.substring(p, F.lit(4), n - 4), 16), p))
+            .when(p.startswith("&#"), F.coalesce(_character(F.substring(p, F.lit(3), n - 3), 10), p))
             .otherwise(p)
         )
 

@@ -20,19 +20,23 @@ def grep(df: DataFrame, text: str, pattern: str, full: bool = True) -> DataFrame
     return df.where(strip_control(F.col(text)).rlike(regex))
 
 
+def row_hash(df: DataFrame, seed: int) -> Column:
+    """A seeded 64-bit hash of each row's place: its file and its number there.
+
+    It does not depend on how the files are split into tasks, and equal rows get
+    different hashes. ``df`` must come from files, through filters and projections at most.
+    """
+    return F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+
+
 def random_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a table read from files: each row is kept independently with probability ``fraction``.
 
-    Seeded per partition, so the same seed over the same input files keeps the same
-    rows.
+    The same seed over the same files keeps the same rows, however they are split.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must be within [0, 1], got {fraction}")
-    if fraction == 0.0:
-        return df.limit(0)
-    if fraction == 1.0:
-        return df
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return df.where(F.shiftrightunsigned(row_hash(df, seed), 11) < fraction * 2**53)
 
 
 def key_by(df: DataFrame, column: str, key: str = "key") -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableworks.operators.filters import row_hash
+
 
 def write_total_order(df: DataFrame, keys: Sequence[str], files: int, path: str) -> None:
     """Write ``df`` sorted by ``keys`` into ``files`` Parquet files of contiguous ranges.
@@ -41,11 +43,12 @@ def read_with_positions(spark: SparkSession, path: str, schema: T.StructType, po
 def write_shuffled(df: DataFrame, files: int, seed: int, path: str) -> None:
     """Write the rows in a seeded random order, spread over ``files`` files.
 
+    ``df`` must come from files, so that the order is the same however they are split.
     Rows get a seeded random key, are range-partitioned on it and sorted within each
     file, so the written order is a random permutation unrelated to input order.
     """
     r = "__shuffle_key"
-    df.withColumn(r, F.rand(seed)).repartitionByRange(files, r).sortWithinPartitions(r).drop(r).write.mode(
+    df.withColumn(r, row_hash(df, seed)).repartitionByRange(files, r).sortWithinPartitions(r).drop(r).write.mode(
         "errorifexists"
     ).parquet(path)
 

@@ -1,13 +1,15 @@
 """Versioned tables: each write is a whole new version, committed through a log.
 
-A version's data is written to its own folder first; only then is its number
-appended to a small commit log beside the data. Readers take the highest logged
-version, so a write that failed part-way is never seen, and no folder is ever
-overwritten or deleted.
+A version's data is written to a folder of its own first; only then are its number and
+folder appended to a small commit log beside the data. Readers take the highest logged
+version, so a write that failed part-way is never seen. Every attempt has a new folder,
+so a failed one does not stand in the way of the next, and no folder is ever overwritten
+or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -15,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LOG_SCHEMA = "version bigint, folder string"
+
+
 def _log(root: str) -> str:
     return f"{root}/_versions"
 
@@ -22,10 +27,10 @@ def _log(root: str) -> str:
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed version of the table at ``root``, or None."""
     try:
-        latest = spark.read.schema("version bigint").parquet(_log(root)).agg(F.max("version")).first()[0]
+        latest = spark.read.schema(LOG_SCHEMA).parquet(_log(root)).agg(F.max(F.struct("version", "folder"))).first()[0]
     except AnalysisException:
         return None
-    return None if latest is None else f"{root}/v={latest:08d}"
+    return None if latest is None else f"{root}/{latest['folder']}"
 
 
 def _parquet(df: DataFrame, path: str) -> None:
@@ -36,8 +41,9 @@ def commit_new_version(df: DataFrame, root: str, write: Callable[[DataFrame, str
     """Write ``df`` as the next version of the table at ``root`` and commit it."""
     spark = df.sparkSession
     current = latest_version_path(spark, root)
-    version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    path = f"{root}/v={version:08d}"
+    version = 0 if current is None else int(current.rsplit("=", 1)[1].split("-")[0]) + 1
+    folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{folder}"
     write(df, path)
-    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(_log(root))
+    spark.createDataFrame([(version, folder)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log(root))
     return path

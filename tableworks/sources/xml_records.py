@@ -72,8 +72,8 @@ def read_xml_records(spark: SparkSession, path: str, schema: T.StructType, tag:
     head = F.concat(F.col("__head"), F.lit("/>"))
     children = F.regexp_extract_all(F.col("__body"), F.lit(r"<" + child_tag + r"[^<>]*/>"), 0)
     rebuilt_body = F.array_join(children, "")
-    child_ok = F.forall(children, lambda c: is_well_formed_element(c, child_tag))
-    ok = is_well_formed_element(head, tag) & (rebuilt_body == F.col("__body")) & child_ok
+    child_ok = F.forall(children, lambda c: is_well_formed_element(c, child_tag, controls=True))
+    ok = is_well_formed_element(head, tag, controls=True) & (rebuilt_body == F.col("__body")) & child_ok
     attrs = attribute_map(head)
 
     def child_struct(c: Column) -> Column:

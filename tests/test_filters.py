@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableworks.operators import filters as FL
+from tableworks.session import new_output_dir
 from tests import fixtures
 
 
@@ -12,13 +13,21 @@ def test_grep_is_anchored_and_trims_control_characters(spark):
     assert FL.grep(df, "text", "a1@b").count() == 0
 
 
-def test_sample_validates_and_is_repeatable(spark):
-    df = spark.range(0, 20000)
+def test_sample_is_repeatable_however_files_are_split(spark):
+    path = new_output_dir(spark, "test_sample")
+    spark.range(0, 20000).coalesce(1).write.option("parquet.block.size", 4096).parquet(path)
+    df = spark.read.parquet(path)
     with pytest.raises(ValueError):
         FL.random_sample(df, 1.5, 1)
-    a = sorted(r.id for r in FL.random_sample(df, 0.1, 7).collect())
-    b = sorted(r.id for r in FL.random_sample(df, 0.1, 7).collect())
-    c = sorted(r.id for r in FL.random_sample(df, 0.1, 8).collect())
+    sample = lambda seed: sorted(r.id for r in FL.random_sample(spark.read.parquet(path), 0.1, seed).collect())
+    a, c = sample(7), sample(8)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+        b = sample(7)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert a == b and a != c
     n, f = 20000, 0.1
     assert abs(len(a) - n * f) <= 4 * (n * f * (1 - f)) ** 0.5 + 1

@@ -179,3 +179,17 @@ def test_ingest_summary_counts_match_an_xml_parser(spark):
         else:
             e[3] += 1
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_character_references_in_dump_lines(spark):
+    """Deliberately corrupted lines are rejected one by one and never stop the job."""
+    from tableworks.functions.xml import attribute_map, is_well_formed_element
+
+    good = {"&#x0000000041;&#0065;": "AA", "&#x10FFFF;": "\U0010ffff", "&#xA;b": "\nb", "&amp;#0;": "&#0;"}
+    bad = ["&#x110000;", "&#99999999999999999999999;", "&#0;", "&#xD800;", "&#xFFFF;", "&#11;", "&x;", "&"]
+    lines = [f'<row A="{v}" />' for v in [*good, *bad]] + ['<row A="1"></row>', '<row É="1"/>', '<row A="1"></row><row/>', '<row A="<"/>']
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string").withColumn("ok", is_well_formed_element(F.col("line")))
+    got = {r.n: r for r in df.withColumn("attrs", F.when(F.col("ok"), attribute_map(F.col("line")))).collect()}
+    assert [got[i].attrs["A"] for i in range(len(good))] == list(good.values())
+    assert [got[i].ok for i in range(len(good), len(lines))] == [False] * len(bad) + [True, True, False, False]
+    assert df.select(attribute_map(F.col("line"))).where("ok OR NOT ok").count() == len(lines)

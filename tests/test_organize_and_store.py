@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableworks.operators import organize as O
 from tableworks.plans import filtering, inout, multistep, organizing
 from tableworks.session import new_output_dir
+from tableworks.sources.versions import commit_new_version, latest_version_path
 from tableworks.sources import generate as G
 from tableworks.sources import kv as KV
 from tableworks.sources.schemas import USERS, read_table
@@ -39,7 +40,9 @@ def test_total_order_writes_ordered_files(spark):
 
 
 def test_shuffled_output_is_a_seeded_permutation(spark):
-    df = spark.range(0, 3000)
+    source = new_output_dir(spark, "test_shuffle_source")
+    spark.range(0, 3000).write.parquet(source)
+    df = spark.read.parquet(source)
     paths = [new_output_dir(spark, "test_shuffle") for _ in range(3)]
     for p, seed in zip(paths, [5, 5, 6]):
         O.write_shuffled(df, 4, seed, p)
@@ -127,10 +130,25 @@ def test_store_export_is_rerunnable_and_shards_by_field(spark):
     fields = [r.field for r in first]
     assert len(fields) == len(set(fields))
     assert all(0 <= r.shard < 4 for r in first)
-    again = KV.read_store(spark, store + "/v=00000001", ["user_reputation"], [0])
+    again = KV.read_store(spark, latest_version_path(spark, store), ["user_reputation"], [0])
     assert {r.shard for r in again.collect()} <= {0}
 
 
+def test_commit_after_a_failed_write(spark):
+    root = new_output_dir(spark, "test_retry")
+    commit_new_version(spark.range(3), root)
+
+    def fails(df, path):
+        df.limit(1).write.parquet(path)
+        raise OSError("the executor is gone")
+
+    with pytest.raises(OSError):
+        commit_new_version(spark.range(5), root, fails)
+    assert spark.read.parquet(latest_version_path(spark, root)).count() == 3
+    commit_new_version(spark.range(5), root)
+    assert spark.read.parquet(latest_version_path(spark, root)).count() == 5
+
+
 def test_month_names_are_validated(spark):
     assert KV.parse_months("JAN,DEC") == ["JAN", "DEC"]
     for bad in ("", "JAN,XYZ", "jan"):

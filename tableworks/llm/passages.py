@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.llm.columns import BLANKS, let, split_words
-from tableworks.session import shared_dir
+from tableworks.session import new_output_dir
 
 GRAM = 8
 BASE = 0x9E3779B97F4A7C15
@@ -38,6 +38,13 @@ SHARD_WORDS = 500_000
 SHARD_DOCS = 5_000
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder; compressed, unlike a checkpoint."""
+    path = new_output_dir(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
@@ -210,28 +217,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     id stay whole and take nothing from others; rows of equal id do not affect each other.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Of texts with the same words, the first stands for all; it already has every window of the others.
-    kept = kept_hashes(docs.where("doc_id IS NOT NULL"), window).groupBy("words_key").agg(F.min("doc_id").alias("first_id"), F.first("marks").alias("marks")).checkpoint()
-    marks = kept.select("words_key", F.explode("marks").alias("mark"))
-    recurring = marks.groupBy("mark").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b")).where("a < b").select("mark")
-    shared = marks.join(recurring, "mark").groupBy("words_key").agg(F.collect_list("mark").alias("marks"))
+    kept = kept_hashes(docs.where("doc_id IS NOT NULL"), window).groupBy("words_key").agg(F.min("doc_id").alias("first_id"), F.first("marks").alias("marks"))
+    kept = written(kept.withColumn("number", F.monotonically_increasing_id()))
+    marks = kept.select("number", F.explode("marks").alias("mark"))
+    recurring = marks.groupBy("mark").agg(F.min("number").alias("a"), F.max("number").alias("b")).where("a < b").select("mark")
+    shared = marks.join(recurring, "mark").groupBy("number").agg(F.collect_list("mark").alias("marks"))
 
     words = split_words(F.col("text"), BLANKS)
     texts = docs.withColumn("words_key", F.md5(F.array_join(words, " ")))
-    suspects = (
-        kept.select("words_key", "first_id").join(shared, "words_key").join(texts, "words_key").where("doc_id = first_id").drop("first_id").dropDuplicates(["words_key"])
-        .checkpoint().withColumn("number", F.monotonically_increasing_id())
+    suspects = written(
+        kept.drop("marks").join(shared, "number").join(texts, "words_key").where("doc_id = first_id").drop("first_id").dropDuplicates(["words_key"])
+    )
+    windows = written(candidate_windows(suspects, window))
+    owned = written(
+        windows.groupBy("hash").agg(F.min(F.struct("doc_id", "number", "at")).alias("first"), F.max("number").alias("last"), F.min("number").alias("least"))
+        .where("least < last").select("hash", "first")
     )
-    windows = candidate_windows(suspects, window).checkpoint()
-    owned = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "number", "at")).alias("first"), F.max("number").alias("last"), F.min("number").alias("least")).where("least < last").select("hash", "first").checkpoint()
     starts = owned.groupBy(F.col("first.number").alias("number")).agg(F.collect_list("first.at").alias("starts"))
-    found = passages(suspects.join(starts, "number"), window).checkpoint()
+    found = written(passages(suspects.join(starts, "number"), window))
     routed = windows.join(owned, "hash").where("doc_id > first.doc_id").select("number", F.col("first.number").alias("owner")).distinct()
     ranges = locate(found, routed, suspects.select("number", "doc_id", "text"), window).groupBy("number").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
-    cuts = kept.select("words_key", "first_id").join(suspects.select("words_key", "number").join(ranges, "number").select("words_key", "ranges"), "words_key", "left")
+    cuts = kept.drop("marks").join(ranges, "number", "left").drop("number")
 
     whole = F.col("doc_id") > F.col("first_id")
     stay = lambda w: F.when(whole, F.array().cast("array<string>")).when(F.col("doc_id").isNull() | F.col("ranges").isNull(), w).otherwise(

@@ -48,21 +48,22 @@ def word_grams(words: Column, size: int) -> Column:
     return F.transform(upto(F.size(words) - (size - 1)), lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(size)]))
 
 
-def matches(text: Column, pattern: Column | str, measure: Callable[[Column], Column] = F.length) -> Column:
+def located(text: Column, pattern: Column, found: Column, measure: Callable[[Column], Column] = F.length) -> Column:
+    """Where the matches ``found`` of ``pattern`` stand in ``text``; see ``matches``."""
+    kind = "array<struct<start:int,end:int,found:string>>"
+
+    def step(done: Column, pair: Column) -> Column:
+        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + measure(pair["gap"])
+        return F.concat(done, let(start, lambda s: F.array(F.struct(s.alias("start"), (s + measure(pair["found"])).alias("end"), pair["found"].alias("found")))))
+
+    pairs = let(F.split(text, pattern), lambda gaps: F.transform(found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("found"))))
+    return F.when(F.size(found) > 0, F.aggregate(pairs, F.array().cast(kind), step)).otherwise(F.array().cast(kind))
+
+
+def matches(text: Column, pattern: str, measure: Callable[[Column], Column] = F.length) -> Column:
     """Leftmost non-overlapping matches of a regular expression, as ``(start, end, found)``.
 
     Positions count what ``measure`` counts in the text before them: characters unless
     stated otherwise. ``pattern`` must not match the empty string.
     """
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    kind = "array<struct<start:int,end:int,found:string>>"
-
-    def placed(found: Column) -> Column:
-        def step(done: Column, pair: Column) -> Column:
-            start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + measure(pair["gap"])
-            return F.concat(done, let(start, lambda s: F.array(F.struct(s.alias("start"), (s + measure(pair["found"])).alias("end"), pair["found"].alias("found")))))
-
-        pairs = let(F.split(text, pattern), lambda gaps: F.transform(found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("found"))))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, F.array().cast(kind), step)).otherwise(F.array().cast(kind))
-
-    return let(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: located(text, F.lit(pattern), found, measure))

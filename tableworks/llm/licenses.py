@@ -8,68 +8,71 @@ Public License version 3" is reported as that and not also as a plain GPL mentio
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableworks.llm.columns import NON_WORD, NON_WORD_ANY_CASE, ascii_lower, let, matches, split_words
+from tableworks.llm.columns import NON_WORD, NON_WORD_ANY_CASE, ascii_lower, let, located, matches, split_words
 
 # Phrases whose every occurrence is counted, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Licenses by label: a regular expression for the name as lower-case words, and a keyword that every match contains.
+# Licenses by label: a regular expression for the name as lower-case words, and keywords of which every match contains one.
 NAMES = {
     "afl": ("academic free license", "academic free"),
-    "agpl": ("(?:gnu )?affero general public license|gnu agpl|agpl ?v?3", "a"),
-    "apache": ("apache (?:software )?license|asl 2 0", "a"),
+    "agpl": ("(?:gnu )?affero general public license|gnu agpl|agpl ?v?3", "affero", "agpl"),
+    "apache": ("apache (?:software )?license|asl 2 0", "apache", "asl 2 0"),
     "artistic": ("(?:perl )?artistic license|clarified artistic license", "artistic"),
     "beerware": ("beer ?ware license", "beer"),
     "blueoak": ("blue oak model license", "blue oak"),
-    "bsd": ("bsd (?:style )?license|berkeley software distribution license", "b"),
+    "bsd": ("bsd (?:style )?license|berkeley software distribution license", "bsd", "berkeley software"),
     "bsd-2-clause": ("(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)(?: license)?", "bsd"),
     "bsd-3-clause": ("(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)(?: license)?", "bsd"),
     "bsd-4-clause": ("(?:bsd 4 clause|4 clause bsd|original bsd)(?: license)?", "bsd"),
     "bsl": ("boost software license", "boost"),
     "busl": ("business source license", "business source"),
-    "cc-by": ("creative commons attribution(?! (?:non ?commercial|share ?alike|no deriv))|cc by(?! (?:nc|sa|nd))", "c"),
-    "cc-by-nc": ("creative commons attribution non ?commercial(?! (?:share ?alike|no deriv))|cc by nc(?! (?:sa|nd))", "c"),
-    "cc-by-nc-nd": ("creative commons attribution non ?commercial no ?deriv(?:ative)?s?|cc by nc nd", "c"),
-    "cc-by-nc-sa": ("creative commons attribution non ?commercial share ?alike|cc by nc sa", "c"),
-    "cc-by-nd": ("creative commons attribution no ?deriv(?:ative)?s?|cc by nd", "c"),
-    "cc-by-sa": ("creative commons attribution share ?alike|cc by sa", "c"),
-    "cc0": ("cc0|creative commons zero", "c"),
-    "cddl": ("common development and distribution license|cddl", "c"),
+    "cc-by": ("creative commons attribution(?! (?:non ?commercial|share ?alike|no deriv))|cc by(?! (?:nc|sa|nd))", "creative commons", "cc by"),
+    "cc-by-nc": ("creative commons attribution non ?commercial(?! (?:share ?alike|no deriv))|cc by nc(?! (?:sa|nd))", "creative commons", "cc by nc"),
+    "cc-by-nc-nd": ("creative commons attribution non ?commercial no ?deriv(?:ative)?s?|cc by nc nd", "creative commons", "cc by nc nd"),
+    "cc-by-nc-sa": ("creative commons attribution non ?commercial share ?alike|cc by nc sa", "creative commons", "cc by nc sa"),
+    "cc-by-nd": ("creative commons attribution no ?deriv(?:ative)?s?|cc by nd", "creative commons", "cc by nd"),
+    "cc-by-sa": ("creative commons attribution share ?alike|cc by sa", "creative commons", "cc by sa"),
+    "cc0": ("cc0|creative commons zero", "cc0", "creative commons zero"),
+    "cddl": ("common development and distribution license|cddl", "common development", "cddl"),
     "cecill": ("cecill(?: [abc])?(?: free software license)?", "cecill"),
     "cpal": ("common public attribution license", "common public attribution"),
     "cpl": ("common public license", "common public license"),
     "ecl": ("educational community license", "educational community"),
     "elastic": ("elastic license", "elastic"),
     "epl": ("eclipse public license", "eclipse"),
-    "eupl": ("european union public licen[cs]e|eupl", "e"),
-    "fdl": ("gnu free documentation license|gfdl", "g"),
-    "gpl": ("gnu general public license|gnu gpl|gpl ?v?[23]", "g"),
+    "eupl": ("european union public licen[cs]e|eupl", "european union public", "eupl"),
+    "fdl": ("gnu free documentation license|gfdl", "free documentation", "gfdl"),
+    "gpl": ("gnu general public license|gnu gpl|gpl ?v?[23]", "gnu general public", "gpl"),
     "hpnd": ("historical permission notice and disclaimer", "historical permission"),
-    "isc": ("isc license|internet systems consortium license", "i"),
-    "lgpl": ("gnu (?:lesser|library) general public license|gnu lgpl|lgpl ?v?[23]", "l"),
+    "isc": ("isc license|internet systems consortium license", "isc license", "internet systems"),
+    "lgpl": ("gnu (?:lesser|library) general public license|gnu lgpl|lgpl ?v?[23]", "gnu lesser", "gnu library", "lgpl"),
     "lppl": ("latex project public license", "latex project"),
-    "mit": ("mit license|expat license", "license"),
-    "mpl": ("mozilla public license|mpl ?v?2 0", "m"),
+    "mit": ("mit license|expat license", "mit license", "expat license"),
+    "mpl": ("mozilla public license|mpl ?v?2 0", "mozilla public", "mpl"),
     "ms-pl": ("microsoft public license", "microsoft public"),
     "ms-rl": ("microsoft reciprocal license", "microsoft reciprocal"),
     "ncsa": ("university of illinois ncsa open source license|ncsa open source license", "ncsa"),
-    "odbl": ("open database license|odbl", "o"),
+    "odbl": ("open database license|odbl", "open database", "odbl"),
     "ofl": ("(?:sil )?open font license", "open font"),
     "osl": ("open software license", "open software license"),
     "php": ("php license", "php license"),
     "postgresql": ("postgresql license", "postgresql license"),
-    "psf": ("python software foundation license|psf license", "p"),
+    "psf": ("python software foundation license|psf license", "python software foundation", "psf license"),
     "public-domain": ("(?:released|dedicated|placed) (?:in)?to the public domain|in the public domain", "public domain"),
     "qpl": ("q public license", "q public license"),
     "sspl": ("server side public license", "server side public"),
-    "unlicense": ("the unlicense|free and unencumbered software released into the public domain", "un"),
+    "unlicense": ("the unlicense|free and unencumbered software released into the public domain", "unlicense", "free and unencumbered"),
     "upl": ("universal permissive license", "universal permissive"),
     "vim": ("vim license", "vim license"),
     "w3c": ("w3c software (?:notice and )?license", "w3c software"),
-    "wtfpl": ("do what the fuck you want to public license|wtfpl", "w"),
+    "wtfpl": ("do what the fuck you want to public license|wtfpl", "do what the fuck", "wtfpl"),
     "zlib": ("zlib(?: libpng)? license", "zlib"),
     "zpl": ("zope public license", "zope"),
 }
@@ -91,10 +94,11 @@ FORMS = [
 ]
 
 
-def signature_rules() -> list[tuple[int, str, str, str, str, float]]:
-    """All rules in order: rank (lower is better), label, regular expression, two keywords, certainty."""
-    rules = [(0, label, sentence, sentence, sentence, 1.0) for label, sentence in SENTENCES.items()]
-    rules += [(rank, label, form.format(name=name), keyword, word, sure) for rank, (form, word, sure) in enumerate(FORMS, 1) for label, (name, keyword) in NAMES.items()]
+def signature_rules() -> list[tuple[tuple[str, ...], list[tuple[int, str, str, str, float]]]]:
+    """All rules by their keywords: rank (lower is better), label, regular expression, a second keyword, certainty."""
+    rules = [((sentence,), [(0, label, sentence, sentence, 1.0)]) for label, sentence in SENTENCES.items()]
+    for label, (name, *keywords) in NAMES.items():
+        rules.append((tuple(keywords), [(rank, label, form.format(name=name), word, sure) for rank, (form, word, sure) in enumerate(FORMS, 1)]))
     return rules
 
 
@@ -102,10 +106,9 @@ def count_spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def places(words: Column, pattern: Column | str) -> Column:
-    """Where the pattern matches whole words of `` w0 w1 ... `` (single spaces, also at the ends), in word positions."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    return matches(words, F.concat(F.lit(" (?:"), pattern, F.lit(")(?= )")), count_spaces)
+def whole_words(pattern: str) -> str:
+    """``pattern`` where it matches whole words of `` w0 w1 ... `` (single spaces, also at the ends)."""
+    return f" (?:{pattern})(?= )"
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -118,16 +121,27 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
 
     def phrase_places(w: Column) -> Column:
-        labelled = lambda label: lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(label).alias("label"))
-        return F.sort_array(F.concat(*[F.transform(places(w, phrase), labelled(label)) for phrase, label in PHRASES.items()]))
+        def labelled(phrase: str, label: str) -> Column:
+            found = F.transform(matches(w, whole_words(phrase), count_spaces), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(label).alias("label")))
+            return F.when(F.contains(w, F.lit(phrase)), found).otherwise(F.array().cast("array<struct<start:int,end:int,label:string>>"))
 
-    names = "rank", "label", "pattern", "keyword", "context", "score"
-    rules = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule)]) for rule in signature_rules()])
+        return F.sort_array(F.concat(*[labelled(phrase, label) for phrase, label in PHRASES.items()]))
 
     def detected(w: Column) -> Column:
-        tried = F.filter(rules, lambda r: F.contains(w, r["keyword"]) & F.contains(w, r["context"]))
-        found = F.flatten(F.transform(tried, lambda r: F.transform(places(w, r["pattern"]), lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), r["rank"].alias("rank"), r["label"].alias("label"), r["score"].cast("double").alias("score")))))
+        has = lambda keyword: F.contains(w, F.lit(keyword))
+
+        def tried(rank: int, label: str, pattern: str, context: str, score: float) -> Column:
+            # Each pattern is a constant of its own, so that a task compiles it once and not for every text.
+            whole = F.lit(whole_words(pattern))
+            return F.struct(
+                F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(score).alias("score"), whole.alias("pattern"),
+                F.when(has(context), F.regexp_extract_all(w, whole, F.lit(0))).alias("found"),
+            )
+
+        by_keyword = [F.when(reduce(or_, map(has, keywords)), F.array(*[tried(*rule) for rule in rules])) for keywords, rules in signature_rules()]
+        hits = F.filter(F.flatten(F.array_compact(F.array(*by_keyword))), lambda r: F.size(r["found"]) > 0)
+        found = F.flatten(F.transform(hits, lambda r: F.transform(located(w, r["pattern"], r["found"], count_spaces), lambda m: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), r["rank"].alias("rank"), r["label"].alias("label"), r["score"].alias("score")))))
         longer = lambda a, b: (a["end"] - a["start"]) > (b["end"] - b["start"])
         within = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"]) & ((b["rank"] < a["rank"]) | ((b["rank"] == a["rank"]) & longer(b, a)))
         return let(F.array_distinct(found), lambda all_found: F.sort_array(F.filter(all_found, lambda a: ~F.exists(all_found, lambda b: within(a, b)))))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Largest filter shipped to every task: 2^31 bits, 256 MiB.
-MAX_BROADCAST_BITS = 1 << 31
+# Largest filter shipped to every task: 2^28 bits, 32 MiB, enough for 28 million keys at a rate of 0.01.
+MAX_BROADCAST_BITS = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -35,12 +35,17 @@ class BloomFilter:
     num_hashes: int
 
 
-def bloom_size(n: int, p: float) -> tuple[int, int]:
-    """(m, k) for ``n`` expected keys at false-positive rate ``p``; both at least 1."""
+def bloom_size(n: int, p: float, max_bits: int | None = None) -> tuple[int, int]:
+    """(m, k) for ``n`` expected keys at false-positive rate ``p``; both at least 1.
+
+    ``max_bits`` bounds m; past it the false-positive rate rises.
+    """
     if not 0.0 < p < 1.0:
         raise ValueError(f"false-positive rate must be within (0, 1), got {p}")
     n = max(int(n), 1)
     m = max(1, int(-n * math.log(p) / (math.log(2) ** 2)))
+    if max_bits is not None:
+        m = min(m, max_bits)
     k = max(1, int(math.floor(m * math.log(2) / n + 0.5)))
     return m, k
 
@@ -67,23 +72,26 @@ def bit_positions(key: Column, num_bits: int, num_hashes: int) -> Column:
     return positions_from_hashes(key_hashes(key, num_bits), num_bits, num_hashes)
 
 
-def build_bloom(keys: DataFrame, key: str, path: str, n: int | None = None, p: float = 0.01) -> tuple[BloomFilter, DataFrame]:
+def build_bloom(keys: DataFrame, key: str, path: str, n: int | None = None, p: float = 0.01, max_bits: int | None = None) -> tuple[BloomFilter, DataFrame]:
     """Build a filter over the distinct non-null values of ``key`` and save it at ``path``.
 
-    ``n`` defaults to the number of distinct keys. Returns the filter and a one-row
+    ``n`` defaults to the number of distinct keys; ``max_bits`` bounds the filter's size at
+    the cost of more false positives. Returns the filter and a one-row
     summary ``num_bits, num_hashes, keys_added, bits_set`` read back from the saved
     files.
     """
+    spark = keys.sparkSession
     distinct = keys.select(F.col(key).cast("string").alias("key")).where(F.col("key").isNotNull()).distinct()
     keys_added = distinct.count()
-    m, k = bloom_size(keys_added if n is None else n, p)
-    words = (
-        distinct.select(F.explode(bit_positions(F.col("key"), m, k)).alias("pos"))
-        .groupBy((F.col("pos") / 64).cast("bigint").alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int"))).alias("bits"))
+    m, k = bloom_size(keys_added if n is None else n, p, max_bits)
+    set_bits = distinct.select(F.explode(bit_positions(F.col("key"), m, k)).alias("pos")).select(
+        (F.col("pos") / 64).cast("bigint").alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % 64).cast("int")).alias("bits"),
     )
+    # Words without a set bit are saved too, so that a reader only has to put them in order.
+    every_word = spark.range((m + 63) // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bits"))
+    words = set_bits.unionByName(every_word).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     words.write.mode("errorifexists").parquet(f"{path}/words")
-    spark = keys.sparkSession
     spark.createDataFrame([(m, k, keys_added)], "num_bits bigint, num_hashes int, keys_added bigint").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{path}/params")
@@ -103,20 +111,13 @@ def load_bloom(spark: SparkSession, path: str) -> BloomFilter:
     return BloomFilter(path, int(row["num_bits"]), int(row["num_hashes"]))
 
 
-def fits_broadcast(bloom: BloomFilter) -> bool:
-    """Whether the filter is small enough to ship to every task."""
-    return bloom.num_bits <= MAX_BROADCAST_BITS
-
-
 def _dense_words(spark: SparkSession, bloom: BloomFilter) -> DataFrame:
     """One row holding all words of the filter as a dense ``array<bigint>``."""
     if bloom.num_bits > MAX_BROADCAST_BITS:
-        raise ValueError(f"filter of {bloom.num_bits} bits exceeds the broadcast bound {MAX_BROADCAST_BITS}")
-    n_words = (bloom.num_bits + 63) // 64
+        raise ValueError(f"filter of {bloom.num_bits} bits exceeds the bound of {MAX_BROADCAST_BITS}; build it with max_bits or a higher false-positive rate")
     words = spark.read.schema("word bigint, bits bigint").parquet(f"{bloom.path}/words")
-    return words.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("__m")).select(
-        F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(n_words - 1).cast("bigint")), lambda j: F.coalesce(F.col("__m")[j], F.lit(0).cast("bigint"))).alias("__bloom_words")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    return words.agg(in_order.alias("__in_order")).select(F.transform("__in_order", lambda w: w["bits"]).alias("__bloom_words"))
 
 
 def bloom_words(spark: SparkSession, bloom: BloomFilter) -> Column:

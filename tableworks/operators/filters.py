@@ -103,24 +103,16 @@ def top_k_distinct_scores(df: DataFrame, score: str, k: int, tie_break: str, car
     )
 
 
-def rows_with_any_key(df: DataFrame, tokens: Column, keys: DataFrame, key: str, id_col: str, max_keys: int = 1_000_000) -> DataFrame:
+def rows_with_any_key(df: DataFrame, tokens: Column, keys: DataFrame, key: str, max_keys: int = 100_000) -> DataFrame:
     """Rows where some element of ``tokens`` equals a key, each input row at most once.
 
-    A bounded key set travels to every task as one array (a scalar subquery,
-    evaluated once) and is tested with ``arrays_overlap`` (a hash probe), so the
-    rows are never shuffled. A larger key
-    set is joined by token instead: the matching ``id_col`` values are found with a
-    shuffle join and the rows kept with a semi join, which leaves repeated input
-    rows repeated.
+    The keys are a short list: they travel with the filter as a hashed set, so the rows
+    are never shuffled. More than ``max_keys`` distinct keys are an error; filter by a
+    Bloom filter or join on the tokens then.
     """
-    distinct = keys.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-    if distinct.limit(max_keys + 1).count() <= max_keys:
-        arr = distinct.agg(F.collect_list("__key")).scalar()
-        return df.where(F.coalesce(F.arrays_overlap(tokens, arr), F.lit(False)))
-    hits = (
-        df.select(F.col(id_col).alias("__id"), F.explode(tokens).alias("__key"))
-        .join(distinct, "__key", "left_semi")
-        .select("__id")
-        .distinct()
-    )
-    return df.join(hits, F.col(id_col) == F.col("__id"), "left_semi")
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    count = distinct.count()
+    if count > max_keys:
+        raise ValueError(f"{count} keys are too many to send to every task (at most {max_keys})")
+    listed = [r[0] for r in distinct.collect()]
+    return df.where(F.exists(tokens, lambda t: t.isin(listed)))

@@ -56,16 +56,13 @@ def hotlist_bloom_build(spark: SparkSession, base_dir: str, p: float = HOTWORD_F
     return summary
 
 
-def comment_hotword_bloom_filter(spark: SparkSession, base_dir: str, p: float = HOTWORD_FALSE_POSITIVE_RATE) -> DataFrame:
-    """Comments with a token the saved hot-word filter may contain (false positives allowed).
+def comment_hotword_bloom_filter(spark: SparkSession, base_dir: str, p: float = HOTWORD_FALSE_POSITIVE_RATE, saved: str | None = None) -> DataFrame:
+    """Comments with a token the hot-word filter may contain (false positives allowed).
 
-    A filter too large to ship to every task gives way to the exact check, whose
-    rows are a subset with no false positives.
+    ``saved`` is the folder of a filter that an earlier run saved; without it a filter is
+    built first.
     """
-    saved, _ = build_hotlist_bloom(spark, base_dir, p)
-    bloom = B.load_bloom(spark, saved.path)
-    if not B.fits_broadcast(bloom):
-        return comment_hotword_exact_filter(spark, base_dir)
+    bloom = B.load_bloom(spark, saved or build_hotlist_bloom(spark, base_dir, p)[0].path)
     comments = read_table(spark, base_dir, "comments")
     return B.bloom_filter_any_token(comments, bloom, whitespace_tokens(F.col("text")))
 
@@ -73,7 +70,7 @@ def comment_hotword_bloom_filter(spark: SparkSession, base_dir: str, p: float =
 def comment_hotword_exact_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comments with a token exactly equal to a hot word (case and punctuation kept)."""
     comments = read_table(spark, base_dir, "comments")
-    return FL.rows_with_any_key(comments, whitespace_tokens(F.col("text")), hotlist_keys(spark, base_dir), "word", "id")
+    return FL.rows_with_any_key(comments, whitespace_tokens(F.col("text")), hotlist_keys(spark, base_dir), "word")
 
 
 def comments_keyed_by_user(spark: SparkSession, base_dir: str, column: str = "user_id") -> DataFrame:

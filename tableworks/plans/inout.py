@@ -17,8 +17,7 @@ from tableworks.sources import kv as KV
 from tableworks.sources import lines as L
 from tableworks.sources import versions as V
 from tableworks.sources import xml_records as X
-from tableworks.sources import kv_reader as KVR
-from tableworks.sources.schemas import read_table, table_path
+from tableworks.sources.schemas import read_table
 
 KV_HASH_NAME = "user_reputation"
 KV_HOSTS = 4
@@ -157,10 +156,11 @@ def reputation_kv_export(spark: SparkSession, base_dir: str, hash_name: str = KV
 
 
 def reputation_kv_import(spark: SparkSession, base_dir: str, hash_name: str = KV_HASH_NAME) -> DataFrame:
-    """Every field and value of one named hash, from every host of the store snapshot,
-    each host read by its own task."""
-    hosts = KVR.store_hosts(read_table(spark, base_dir, "kv_entries"))
-    return KVR.read_hash(spark, table_path(base_dir, "kv_entries"), hash_name, hosts)
+    """Every field and value of one named hash, from every host of the store snapshot.
+
+    Nothing is de-duplicated: the same field on two hosts gives two rows.
+    """
+    return read_table(spark, base_dir, "kv_entries").where(F.col("hash_name") == hash_name).select("host", "field", "value")
 
 
 def month_partition_write(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableworks.operators import filters as FL
 from tableworks.operators import organize as O
 from tableworks.operators import summarize as S
-from tableworks.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, new_output_dir
+from tableworks.session import new_output_dir
 from tableworks.sources import lines as L
 from tableworks.sources.schemas import read_table
 
@@ -25,8 +25,7 @@ SHUFFLED_FILES = 4
 def posts_per_owner_with_reputation(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
     """``user_id, posts, reputation``: post counts per owner joined to users by id.
 
-    Counting happens first, so the join sees one row per owner. The users side is
-    broadcast only within a checked row bound.
+    Counting happens first, so the join sees one row per owner.
     """
     counts = S.count_per_key(read_table(spark, base_dir, "posts"), "owner_user_id", "posts").withColumnRenamed(
         "owner_user_id", "user_id"
@@ -34,8 +33,7 @@ def posts_per_owner_with_reputation(spark: SparkSession, base_dir: str, how: str
     users = read_table(spark, base_dir, "users").select(F.col("id").alias("__uid"), "reputation")
     if how == "inner":
         users = users.distinct()
-    side, _ = bounded_broadcast(users, DEFAULT_BROADCAST_ROWS)
-    return counts.join(side, F.col("user_id") == F.col("__uid"), how).select("user_id", "posts", "reputation")
+    return counts.join(users,F.col("user_id") == F.col("__uid"), how).select("user_id", "posts", "reputation")
 
 
 def split_by_average(spark: SparkSession, base_dir: str) -> DataFrame:

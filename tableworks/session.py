@@ -36,12 +36,9 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tableworks/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
-
-    Returns the frame to join with and whether it was marked. Past the bound the
-    caller's join falls back to a shuffle join, which gives the same rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast; an error if it has more than ``max_rows`` rows."""
+    rows = df.count()
+    if rows > max_rows:
+        raise ValueError(f"{rows} rows are too many to send to every task (at most {max_rows}); use a shuffle join instead")
+    return F.broadcast(df)

@@ -42,18 +42,11 @@ def kv_entries(winners: DataFrame, key: str, value: str, hash_name: str, hosts:
 
 
 def write_store(entries: DataFrame, path: str) -> None:
-    """Write store entries partitioned by hash and shard, one task per shard.
+    """Write store entries into one folder for each hash and shard, from every task.
 
-    Repartitioning on the shard gives each store host a single writer, as a client
-    holding one connection per host would; the host count bounds the tasks.
+    Entries are dealt by field, so a shard has as many writers as its size needs.
     """
-    (
-        entries.repartition("shard")
-        .sortWithinPartitions("hash_name", "field")
-        .write.partitionBy("hash_name", "shard")
-        .mode("errorifexists")
-        .parquet(path)
-    )
+    entries.repartition("hash_name", "shard", "field").write.partitionBy("hash_name", "shard").mode("errorifexists").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, hash_names: Sequence[str], shards: Sequence[int] | None = None) -> DataFrame:

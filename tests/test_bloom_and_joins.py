@@ -1,5 +1,7 @@
 import itertools
 import os
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ def test_bloom_prefiltered_join_equals_plain_join(spark):
     users = fixtures.users(spark).where(F.col("reputation") > 1500).select(F.col("id").alias("user_id"))
     comments = fixtures.comments(spark).select(F.col("id").alias("comment_id"), F.col("user_id").alias("comment_user_id"))
     bloom, _ = B.build_bloom(users, "user_id", new_output_dir(spark, "test_join_bloom"))
-    for how, n in [("inner", 3), ("left", 4)]:
+    for how, n in [("inner", 3), ("left", 4), ("right", 4), ("full", 5), ("anti", 2)]:
         got = J.bloom_prefiltered_join(users, comments, "user_id", "comment_user_id", how, bloom)
         plain = J.keyed_join(users, comments, "user_id", "comment_user_id", how)
         assert got.count() == n == plain.count()
@@ -99,47 +101,46 @@ def test_bucketed_join_needs_no_shuffle(spark):
         J.bucketed_join(spark, lt, rt, "user_id", "comment_user_id", "left")
 
 
-def brute_force_pairs(rows, min_shared=3):
-    docs = {}
+def brute_force_pairs(rows, similarity=0.8):
+    """Every pair of ids with similar words, as classes of equal words and pairs of their smallest ids."""
+    classes = {}
     for i, text in rows:
-        docs[i] = {t for t in text.replace("\x0b", " ").replace("\x0c", " ").split() if t}
-    out = set()
-    for a, b in itertools.permutations(docs, 2):
-        shared = docs[a] & docs[b]
-        if len(shared) >= min_shared:
-            out.add((a, b, tuple(sorted(shared))))
+        words = frozenset(re.findall(r"[^ \t\n\x0b\f\r]+", text or ""))
+        if i is not None and words:
+            classes.setdefault(words, set()).add(i)
+    first = {words: min(ids) for words, ids in classes.items()}
+    out = {(first[words], i, 1.0) for words, ids in classes.items() for i in ids if i != first[words]}
+    for a, b in itertools.combinations(classes, 2):
+        alike = len(a & b) / len(a | b)
+        if alike >= similarity:
+            out.add((*sorted((first[a], first[b])), alike))
     return out
 
 
-def test_word_overlap_pairs_match_brute_force(spark):
-    # Invented comment texts for the test: doubled spaces, tabs, CR LF, case and punctuation.
+def similar_pairs(df, **options):
+    return sorted(map(tuple, J.similar_text_pairs(df, "id", "text", **options).collect()))
+
+
+def test_similar_text_pairs_match_brute_force(spark):
+    # Invented comment texts for the test: copies, repeated rows, other order, white space, nulls.
     rows = [
-        (10, "red bike is fast"),
-        (11, "the red bike is old"),
-        (12, "Red  bike\tis fast."),
-        (13, "red\r\nbike is"),
-        (13, "red\r\nbike is"),
-        (14, "a a a"),
-        (15, "one"),
-        (16, "fast red is  "),
+        (10, "the red bike is fast"), (11, "fast is the red  bike"), (12, "the red bike is fast today"), (13, "the red bike\tis fast today"),
+        (13, "the red bike\tis fast today"), (14, "the red bike"), (15, ""), (16, None), (None, "the red bike is fast"), (17, "one"), (18, "one"),
     ]
     df = spark.createDataFrame(rows, "id long, text string")
-    for bound in (5_000_000, 0):
-        got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text", max_postings=bound).collect()}
-        assert got == brute_force_pairs(rows)
-        assert (10, 11, ("bike", "is", "red")) in got and (11, 10, ("bike", "is", "red")) in got
+    for similarity in (0.5, 0.7, 0.8, 1.0):
+        assert similar_pairs(df, similarity=similarity) == sorted(brute_force_pairs(rows, similarity))
+    assert (10, 12, 5 / 6) in similar_pairs(df)
+    assert similar_pairs(df.limit(0)) == []
 
 
-def test_word_overlap_pairs_on_a_table_match_brute_force(spark):
+def test_similar_comments_match_brute_force_over_a_whole_table(spark):
     from tableworks.sources.schemas import read_table
 
-    comments = read_table(spark, os.path.join(data_root(), "sf0.001"), "comments").limit(300)
+    comments = read_table(spark, os.path.join(data_root(), "sf0.001"), "comments")
     rows = [(r.id, r.text) for r in comments.collect()]
-    df = spark.createDataFrame(rows, "id long, text string")
-    expected = brute_force_pairs(rows)
-    for bound in (5_000_000, 0):
-        got = {(r.left_id, r.right_id, tuple(r.shared_words)) for r in J.word_overlap_pairs(df, "id", "text", max_postings=bound).collect()}
-        assert got == expected
+    for similarity in (0.5, 0.8):
+        assert similar_pairs(comments, similarity=similarity) == sorted(brute_force_pairs(rows, similarity))
 
 
 def test_cross_join_multiplies_rows(spark):
@@ -155,11 +156,48 @@ def test_whitespace_tokens_never_empty(spark):
     assert df.select(whitespace_tokens(F.col("text")).alias("t")).first().t == ["a", "b"]
 
 
-def test_oversized_filter_is_skipped_with_the_same_join(spark):
+def test_bounded_filter_gives_the_same_join(spark):
     users = fixtures.users(spark).where(F.col("reputation") > 1500).select(F.col("id").alias("user_id"))
     comments = fixtures.comments(spark).select(F.col("id").alias("comment_id"), F.col("user_id").alias("comment_user_id"))
-    bloom, _ = B.build_bloom(users, "user_id", new_output_dir(spark, "test_big_bloom"))
-    huge = B.BloomFilter(bloom.path, B.MAX_BROADCAST_BITS + 1, bloom.num_hashes)
-    assert not B.fits_broadcast(huge)
-    got = J.bloom_prefiltered_join(users, comments, "user_id", "comment_user_id", "left", huge)
-    assert got.count() == 4
+    bloom, _ = B.build_bloom(users, "user_id", new_output_dir(spark, "test_small_bloom"), max_bits=3)
+    assert bloom.num_bits == 3
+    assert J.bloom_prefiltered_join(users, comments, "user_id", "comment_user_id", "left", bloom).count() == 4
+
+
+def test_filter_past_the_bound_is_an_error(spark):
+    huge = B.BloomFilter("unused", B.MAX_BROADCAST_BITS + 1, 7)
+    with pytest.raises(ValueError, match="exceeds the bound"):
+        B.bloom_filter_rows(spark.range(1), huge, F.col("id"))
+
+
+def test_large_filter_loads_within_seconds(spark):
+    keys = spark.range(1_000_000)
+    bloom, _ = B.build_bloom(keys, "id", new_output_dir(spark, "test_large_bloom"))
+    start = time.perf_counter()
+    assert B.bloom_filter_rows(keys.where("id % 1000 = 0"), bloom, F.col("id")).count() == 1000
+    assert time.perf_counter() - start < 20
+
+
+def test_saved_hot_word_filter_serves_later_runs(spark):
+    from tableworks.plans import filtering
+
+    base = os.path.join(data_root(), "sf0.001")
+    saved = filtering.build_hotlist_bloom(spark, base)[0].path
+    runs = [sorted(r.id for r in filtering.comment_hotword_bloom_filter(spark, base, saved=saved).collect()) for _ in range(2)]
+    assert runs[0] == runs[1] == sorted(r.id for r in filtering.comment_hotword_bloom_filter(spark, base).collect())
+
+
+def test_sides_past_the_broadcast_bound_are_errors(spark):
+    with pytest.raises(ValueError, match="too many"):
+        J.broadcast_join(spark.range(5), spark.range(5).withColumnRenamed("id", "other"), "id", "other", max_rows=4)
+    with pytest.raises(ValueError, match="too many"):
+        J.bounded_cross_join(spark.range(5), spark.range(5), max_right_rows=4)
+
+
+def test_bucketed_job_leaves_no_tables_in_the_catalog(spark):
+    from tableworks.plans import joining
+
+    before = len(spark.catalog.listTables())
+    joined = joining.user_comment_bucketed_join_inner(spark, os.path.join(data_root(), "sf0.001"))
+    assert len(spark.catalog.listTables()) == before
+    assert joined.count() > 0 and "Exchange" not in plan_text(joined)

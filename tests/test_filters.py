@@ -61,14 +61,15 @@ def test_anonymize_drops_ids_and_cuts_dates(spark):
     assert dict(out.dtypes)["creation_date"] == "date"
 
 
-def test_rows_with_any_key_exact_and_large_key_path_agree(spark):
+def test_rows_with_any_key(spark):
     # Invented words and texts for the test.
-    df = spark.createDataFrame([(1, "a Chain b"), (2, "chain"), (3, "x\tChain"), (3, "x\tChain"), (4, "")], "id long, text string")
-    keys = spark.createDataFrame([("Chain",), ("Chain",)], "word string")
+    df = spark.createDataFrame([(1, "a Chain b"), (2, "chain"), (3, "x\tChain"), (3, "x\tChain"), (4, ""), (5, None)], "id long, text string")
+    keys = spark.createDataFrame([("Chain",), ("Chain",), (None,)], "word string")
     tokens = F.regexp_extract_all(F.col("text"), F.lit(r"[^ \t\n\x0B\f\r]+"), 0)
-    small = sorted(r.id for r in FL.rows_with_any_key(df, tokens, keys, "word", "id").collect())
-    large = sorted(r.id for r in FL.rows_with_any_key(df, tokens, keys, "word", "id", max_keys=0).collect())
-    assert small == large == [1, 3, 3]
+    assert sorted(r.id for r in FL.rows_with_any_key(df, tokens, keys, "word").collect()) == [1, 3, 3]
+    assert FL.rows_with_any_key(df, tokens, keys.limit(0), "word").count() == 0
+    with pytest.raises(ValueError, match="too many"):
+        FL.rows_with_any_key(df, tokens, keys, "word", max_keys=0)
 
 
 def test_strict_number_and_time_parsing(spark):

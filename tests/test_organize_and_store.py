@@ -186,18 +186,18 @@ def test_hotlist_keys_strip_one_carriage_return(spark, tmp_path):
     assert Counter(r.word for r in filtering.hotlist_keys(spark, str(tmp_path)).collect()) == Counter(["chain", "chain", " Bike\r"])
 
 
-def test_hash_import_reads_one_partition_per_host(spark):
-    from tableworks.sources import kv_reader
-    from tableworks.sources.schemas import table_path
-
-    base = os.path.join(data_root(), "sf0.001")
-    entries = read_table(spark, base, "kv_entries")
-    hosts = kv_reader.store_hosts(entries)
-    df = kv_reader.read_hash(spark, table_path(base, "kv_entries"), "user_reputation", hosts)
-    assert df.rdd.getNumPartitions() == len(hosts)
-    expected = entries.where(F.col("hash_name") == "user_reputation").select("host", "field", "value")
-    assert sorted(df.collect()) == sorted(expected.collect())
-    assert kv_reader.read_hash(spark, table_path(base, "kv_entries"), "no_such_hash", hosts).count() == 0
+def test_store_is_written_by_more_tasks_than_shards(spark):
+    entries = spark.range(1000).select(F.lit("points").alias("hash_name"), F.lit(0).alias("shard"), F.col("id").cast("string").alias("field"), F.lit("1").alias("value"))
+    path = new_output_dir(spark, "test_store")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        KV.write_store(entries, path)
+    finally:
+        spark.conf.unset(merging)
+    back = KV.read_store(spark, path, ["points"])
+    assert back.count() == 1000
+    assert back.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_year_and_bin_outputs_are_separate_folders(spark):

@@ -10,6 +10,7 @@ counts are rounded down, and what remains is packed largest first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from bisect import bisect_right
@@ -21,64 +22,64 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tableworks.llm.numbering import number_within
 
 END = (0).to_bytes(4, "little")
-# Words whose ids a worker remembers before it starts afresh; about 200 MB.
+# Words whose ids a worker remembers before it starts afresh; about 250 MB.
 REMEMBERED = 1_000_000
-CLOSING = b".,;:!?)"
+# Latin-1 letters, then perhaps ASCII characters of which the first is no letter.
+LETTERS_FIRST = re.compile("([a-zß-öø-ÿ]+)([!-@\\[-`{-~][!-~]*)?")
 
 
 class WordEncoder:
     """Token ids of texts, with the ids of words seen before remembered.
 
-    For tokenizers that put text in lower case, drop white space and split letters from
-    punctuation. Words then have the same ids wherever they stand, so each is only
-    encoded once, and without the punctuation after it.
+    For tokenizers that put text in lower case, drop white space, split letters from
+    punctuation and mark the last token of each run with ``</w>``. Words then have the
+    same ids wherever they stand, so each is only encoded once. Runs of plain letters
+    need no normalisation and no splitting, which take half of the time, and are encoded
+    many at once.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        # Latin-1 words need no other normalisation than lower case, which takes half of the time.
-        self.plain = Tokenizer.from_str(definition)
-        self.plain.normalizer = normalizers.Sequence([])
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self.ids: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = text.lower().split()
-            ids = [*map(self.ids.get, words)]
-            if None in ids:
-                if len(self.ids) > REMEMBERED:
-                    self.ids.clear()
-                    ids = [None] * len(words)
-                new = [i for i, found in enumerate(ids) if found is None]
-                self.learn({words[i] for i in new})
-                for i in new:
-                    ids[i] = self.ids[words[i]]
-            yield b"".join(ids)
-
-    def learn(self, words: set[bytes]) -> None:
-        known, split = self.ids, []
-        for word in words:
-            stem = word.rstrip(CLOSING)
-            if stem != word and stem[-1:].isalpha():
-                split.append((word, stem, word[len(stem) :]))
-        parts = words.difference(w for w, _, _ in split).union(*[x[1:] for x in split])
-        latin, other = [], []
-        for word in parts:
-            if word in known:
-                continue
-            text = word.decode()
-            (latin if max(text) < "\u0100" else other).append((word, text))
-        for tokenizer, own in ((self.plain, [(w, t.lower()) for w, t in latin]), (self.tokenizer, other)):
-            for (word, _), found in zip(own, tokenizer.encode_batch_fast([t for _, t in own], add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        for word, stem, end in split:
-            known[word] = known[stem] + known[end]
+            if len(self.ids) > REMEMBERED:
+                self.ids.clear()
+                self.runs = {"": b""}
+            new = set(words).difference(self.ids)
+            if new:
+                self.learn(list(new))
+            yield b"".join(map(self.ids.__getitem__, words))
+
+    def learn(self, words: list[bytes]) -> None:
+        together, runs = b" ".join(words).decode(), self.runs
+        parts = [m.groups("") if (m := LETTERS_FIRST.fullmatch(low)) else ("", text) for text, low in zip(together.split(" "), together.lower().split(" "))]
+        letters = list({first for first, _ in parts}.difference(runs))
+        if letters:
+            found = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            data, start = found.tobytes(), 0
+            for run, stop in zip(letters, (4 * np.flatnonzero(self.is_last[found]) + 4).tolist(), strict=True):
+                runs[run] = data[start:stop]
+                start = stop
+        rest = list({last for _, last in parts}.difference(runs))
+        for run, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []):
+            runs[run] = array("I", found.ids).tobytes()
+        self.ids.update(zip(words, [runs[first] + runs[last] for first, last in parts]))
 
 
 @lru_cache(maxsize=1)

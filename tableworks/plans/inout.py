@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.functions.text import parse_int, parse_long
 from tableworks.operators import organize as O
 from tableworks.plans.organizing import POST_COMMENT_HIERARCHY_SQL, post_comment_hierarchy
 from tableworks.plans.filtering import hotlist_keys
@@ -163,19 +164,60 @@ def reputation_kv_import(spark: SparkSession, base_dir: str, hash_name: str = KV
     return read_table(spark, base_dir, "kv_entries").where(F.col("hash_name") == hash_name).select("host", "field", "value")
 
 
-def month_partition_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """User reputations stored under the month of last access, two months per host."""
-    winners = _winning_users(spark, base_dir, ["id", "reputation", "last_access_date"])
-    rows = winners.select(
-        KV.month_name(F.col("last_access_date")).alias("month"),
-        KV.month_shard(F.col("last_access_date")).alias("shard"),
-        "id",
-        "reputation",
+def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's reputation under the month of last access."""
+    return _winning_users(spark, base_dir, ["id", "reputation", "last_access_date"]).select(KV.month_name(F.col("last_access_date")).alias("month"), "id", "reputation")
+
+
+def month_partition_write(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """User reputations stored under the month of last access, two months per host.
+
+    ``store`` is the folder of a lasting store whose contents this load replaces; without one, a new store is made.
+    """
+    path = V.commit_new_version(KV.with_shard(_monthly(spark, base_dir)), store or new_output_dir(spark, "month_partitions"), KV.write_months)
+    return spark.read.schema(KV.MONTH_SCHEMA).parquet(path).select("month", "shard", "id", "reputation")
+
+
+def _journal_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each host holds after all writes: ``newest(written_at, write_id, value)`` of each hash and field."""
+    newest = F.max(F.struct("written_at", "write_id", "value")).alias("newest")
+    return read_table(spark, base_dir, "kv_writes").groupBy("host", "hash_name", "field").agg(newest).where("newest.value IS NOT NULL")
+
+
+def month_store_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The month store left by the write journal, brought up to date with the users table.
+
+    Each user stands under one month only; ``change`` says what the load did to the entry.
+    """
+    old = (
+        _journal_copies(spark, base_dir).where(F.col("hash_name").isin(KV.MONTHS))
+        .select("newest", F.col("hash_name").alias("month"), parse_long("field").alias("id"), parse_int("newest.value").alias("reputation"))
+        .where("id IS NOT NULL AND reputation IS NOT NULL")
+        .groupBy("id").agg(F.max(F.struct("newest.written_at", "newest.write_id", "month", "reputation")).alias("last"))
+        .select("last.month", "id", "last.reputation")
     )
-    path = new_output_dir(spark, "month_partitions")
-    rows.write.partitionBy("shard", "month").mode("errorifexists").parquet(path)
-    return spark.read.schema("id bigint, reputation int, shard int, month string").parquet(path).select(
-        "month", "shard", "id", "reputation"
+    store = new_output_dir(spark, "month_store")
+    V.commit_new_version(KV.with_shard(old), store, KV.write_months)
+    return KV.update_months(spark, store, _monthly(spark, base_dir))
+
+
+def reputation_store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current value of every field of the store, and how many stale copies other hosts hold.
+
+    The stale copies are also written, with their hosts, to the folder ``stale`` beside the result, for removal.
+    """
+    copy = F.struct("newest.written_at", "newest.write_id", "newest.value", "host")
+    # A field has one copy on a host at most, so these lists are as short as the list of hosts.
+    fields = _journal_copies(spark, base_dir).groupBy("hash_name", "field").agg(F.sort_array(F.collect_list(copy), asc=False).alias("copies"))
+    path = new_output_dir(spark, "reconciled")
+    fields.write.parquet(f"{path}/fields")
+    fields = spark.read.schema(fields.schema).parquet(f"{path}/fields")
+    stale = fields.select("hash_name", "field", F.inline(F.slice("copies", F.lit(2), F.size("copies"))))
+    stale.select("host", "hash_name", "field", "value", "written_at").write.parquet(f"{path}/stale")
+    now = F.col("copies")[0]
+    return fields.select(
+        "hash_name", "field", now["value"].alias("value"), now["host"].alias("host"), now["written_at"].alias("written_at"),
+        (F.size("copies") - 1).cast("bigint").alias("stale_copies"),
     )
 
 
@@ -223,6 +265,28 @@ SELECT upper(strftime(last_access_date, '%b')) AS month, CAST((month(last_access
 FROM w
 """
 
+MONTH_STORE_UPDATE_SQL = f"""
+WITH c AS (SELECT * FROM kv_writes WHERE hash_name IN ('JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC')
+           QUALIFY row_number() OVER (PARTITION BY host, hash_name, field ORDER BY written_at DESC, write_id DESC) = 1),
+v AS (SELECT hash_name AS month, TRY_CAST(field AS BIGINT) AS id, TRY_CAST(value AS INTEGER) AS reputation, written_at, write_id
+      FROM c WHERE regexp_full_match(field, '-?[0-9]+') AND regexp_full_match(value, '-?[0-9]+')),
+o AS (SELECT * FROM v WHERE id IS NOT NULL AND reputation IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC, write_id DESC) = 1),
+n AS ({MONTH_PARTITION_WRITE_SQL}),
+b AS (SELECT coalesce(n.month, o.month) AS month, coalesce(n.id, o.id) AS id, coalesce(n.reputation, o.reputation) AS reputation,
+             CASE WHEN n.id IS NULL THEN 'kept' WHEN o.id IS NULL THEN 'added' WHEN n.month <> o.month THEN 'moved'
+                  WHEN n.reputation <> o.reputation THEN 'updated' ELSE 'kept' END AS change
+      FROM n FULL JOIN o ON n.id = o.id)
+SELECT month, CAST((month(strptime('2000 ' || month, '%Y %b')) - 1) // 2 AS INTEGER) AS shard, id, reputation, change FROM b
+"""
+
+REPUTATION_STORE_RECONCILE_SQL = """
+WITH c AS (SELECT * FROM kv_writes QUALIFY row_number() OVER (PARTITION BY host, hash_name, field ORDER BY written_at DESC, write_id DESC) = 1)
+SELECT hash_name, field, value, host, written_at, count(*) OVER (PARTITION BY hash_name, field) - 1 AS stale_copies
+FROM c WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY hash_name, field ORDER BY written_at DESC, write_id DESC) = 1
+"""
+
 MONTH_PARTITION_READ_SQL = """
 SELECT CAST(CASE hash_name WHEN 'JAN' THEN 0 WHEN 'DEC' THEN 11 END AS INTEGER) AS month,
        TRY_CAST(field AS BIGINT) AS id, TRY_CAST(value AS INTEGER) AS reputation

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.text import parse_int, parse_long
+from tableworks.sources import versions as V
 
 # English three-letter month names in calendar order, as stored in the month hashes.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 STORE_SCHEMA = "field string, value string, hash_name string, shard int"
+MONTH_SCHEMA = "id bigint, reputation int, change string, shard int, month string"
 
 
 def shard_of(field: Column, hosts: int) -> Column:
@@ -95,3 +97,30 @@ def month_entries(entries: DataFrame, months: Sequence[str]) -> DataFrame:
         )
         .where(F.col("id").isNotNull() & F.col("reputation").isNotNull())
     )
+
+
+def with_shard(rows: DataFrame) -> DataFrame:
+    """``rows(month, id, reputation)`` with the shard of their month: two months per host."""
+    return rows.withColumn("shard", (month_number(F.col("month")) / 2).cast("int"))
+
+
+def write_months(rows: DataFrame, path: str) -> None:
+    """Write month entries into one folder for each shard and month, from every task."""
+    rows.write.partitionBy("shard", "month").mode("errorifexists").parquet(path)
+
+
+def update_months(spark: SparkSession, store: str, load: DataFrame) -> DataFrame:
+    """Merge ``load(month, id, reputation)``, one row for each id, into the month store at ``store``.
+
+    Returns the store's new contents. ``change`` is ``added``, ``moved`` (to another month),
+    ``updated`` (another reputation) or ``kept``. Loading the same rows again changes nothing.
+    """
+    current = V.latest_version_path(spark, store)
+    stored = spark.createDataFrame([], MONTH_SCHEMA) if current is None else spark.read.schema(MONTH_SCHEMA).parquet(current)
+    old = stored.select("id", F.struct("month", "reputation").alias("old"))
+    both = old.join(load.select("id", F.struct("month", "reputation").alias("new")), "id", "full")
+    differs = lambda name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").when(differs("month"), "moved").when(differs("reputation"), "updated").otherwise("kept")
+    merged = both.select("id", F.coalesce("new", "old").alias("entry"), change.alias("change")).select("id", "entry.*", "change")
+    path = V.commit_new_version(with_shard(merged), store, write_months)
+    return spark.read.schema(MONTH_SCHEMA).parquet(path).select("month", "shard", "id", "reputation", "change")

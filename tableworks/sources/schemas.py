@@ -36,6 +36,7 @@ COMMENTS = _struct(
 DUMP_LINES = _struct(("source_file", _S), ("line_no", _L), ("line", _S))
 TSV_LINES = _struct(("source", _S), ("line", _S))
 KV_ENTRIES = _struct(("host", _S), ("hash_name", _S), ("field", _S), ("value", _S))
+KV_WRITES = _struct(("write_id", _L), ("written_at", _TS), ("host", _S), ("hash_name", _S), ("field", _S), ("value", _S))
 HOTLIST = _struct(("word", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -45,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "dump_lines": DUMP_LINES,
     "tsv_lines": TSV_LINES,
     "kv_entries": KV_ENTRIES,
+    "kv_writes": KV_WRITES,
     "hotlist": HOTLIST,
 }
 

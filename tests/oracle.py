@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["users", "posts", "comments", "dump_lines", "tsv_lines", "kv_entries", "hotlist"]
+TABLES = ["users", "posts", "comments", "dump_lines", "tsv_lines", "kv_entries", "kv_writes", "hotlist"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -219,3 +219,15 @@ def test_year_and_bin_outputs_are_separate_folders(spark):
     assert sorted(f for f in os.listdir(local) if f.startswith("bin=")) == ["bin=bike-post", "bin=chain-tag"]
     counts = {r.bin: r.rows for r in spark.read.json(f"{out}/_counts").collect()}
     assert counts == {"chain-tag": 1, "bike-post": 2, "wheels-tag": 0}
+
+
+def test_loading_users_again_leaves_the_month_store_as_it_is(spark):
+    from tableworks.sources import kv
+
+    store = new_output_dir(spark, "test_months")
+    load = lambda *rows: kv.update_months(spark, store, spark.createDataFrame(rows, "month string, id bigint, reputation int"))
+    found = lambda df: {(r.id, r.month, r.shard, r.reputation, r.change) for r in df.collect()}
+    assert found(load(("JAN", 1, 5), ("FEB", 2, 6), ("DEC", 3, 7))) == {(1, "JAN", 0, 5, "added"), (2, "FEB", 0, 6, "added"), (3, "DEC", 5, 7, "added")}
+    second = {(1, "MAR", 1, 5, "moved"), (2, "FEB", 0, 8, "updated"), (3, "DEC", 5, 7, "kept")}
+    assert found(load(("MAR", 1, 5), ("FEB", 2, 8))) == second
+    assert found(load(("MAR", 1, 5), ("FEB", 2, 8))) == {(*row[:4], "kept") for row in second}

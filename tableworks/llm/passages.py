@@ -227,8 +227,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     words = split_words(F.col("text"), BLANKS)
     texts = docs.withColumn("words_key", F.md5(F.array_join(words, " ")))
+    # Ids may repeat, so the words must be the same too. Written as a prefix test: an equality would
+    # become a join key, and then be computed for every document and not only for these.
+    same = F.col("words_key").startswith(F.md5(F.array_join(words, " ")))
     suspects = written(
-        kept.drop("marks").join(shared, "number").join(texts, "words_key").where("doc_id = first_id").drop("first_id").dropDuplicates(["words_key"])
+        kept.drop("marks").join(shared, "number").join(docs, F.col("first_id") == F.col("doc_id")).where(same).drop("first_id").dropDuplicates(["words_key"])
     )
     windows = written(candidate_windows(suspects, window))
     owned = written(

@@ -143,3 +143,20 @@ def attribute_map(trimmed: Column) -> Column:
         attribute_names(trimmed),
         F.transform(attribute_raw_values(trimmed), decode_xml_entities),
     )
+
+
+def without_attributes(trimmed: Column, dropped: list[str], dated: list[str], tag: str = "row") -> Column:
+    """A well-formed element without the ``dropped`` attributes, as a line of its own.
+
+    Values stay as written, references included; raw line breaks become spaces, and of the
+    ``dated`` attributes only the date before the ``T`` stays.
+    """
+    found = F.arrays_zip(attribute_names(trimmed).alias("name"), F.regexp_extract_all(trimmed, F.lit(ATTRIBUTE), 0).alias("whole"))
+
+    def one(a: Column) -> Column:
+        quote = F.right(a["whole"], F.lit(1))
+        value = F.regexp_replace(F.regexp_extract(a["whole"], r"(?s)=[ \t\r\n]*[\"'](.*)[\"']\z", 1), r"\r\n|\r|\n", " ")
+        return F.concat(F.lit(" "), a["name"], F.lit("="), quote, F.when(a["name"].isin(dated), F.substring_index(value, "T", 1)).otherwise(value), quote)
+
+    kept = F.transform(F.filter(found, lambda a: ~a["name"].isin(dropped)), one)
+    return F.concat(F.lit(f"<{tag}"), F.array_join(kept, ""), F.lit(" />"))

@@ -81,6 +81,14 @@ def dump_ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.ingest_summary(read_table(spark, base_dir, "dump_lines"))
 
 
+def anonymized_comment_dump(spark: SparkSession, base_dir: str, files: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The comment dump as flat XML records without ids and times of day, in random order, for publishing."""
+    path = new_output_dir(spark, "anonymized_dump")
+    comments = read_table(spark, base_dir, "dump_lines").where(F.col("source_file").endswith(D.ENTITY_FILE_SUFFIX["comments"]))
+    D.write_anonymized(comments, path, files, seed)
+    return L.read_lines(spark, path)
+
+
 def multi_source_line_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dump lines and tab-separated result lines in one frame, marked by origin."""
     return L.label_lines(

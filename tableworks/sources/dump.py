@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.functions.text import parse_dump_timestamp, parse_int, parse_long, strip_control
-from tableworks.functions.xml import attribute_map, is_record_line, is_well_formed_element
+from tableworks.functions.xml import attribute_map, is_record_line, is_well_formed_element, without_attributes
 from tableworks.sources.schemas import COMMENTS, POSTS, USERS
 
 # Typed schema of each entity and the file-name suffix of its dump files.
@@ -122,3 +122,15 @@ def ingest_summary(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "reject").alias("rejects"),
         F.count_if(bad_value_flags(classified)).alias("rows_with_bad_values"),
     )
+
+
+def write_anonymized(lines: DataFrame, path: str, files: int, seed: int) -> None:
+    """Write comment records without their ids and times of day, one XML element per text line.
+
+    ``lines(source_file, line_no, line)``; lines that are no well-formed record are left out.
+    The order is random, and the same for the same ``seed``.
+    """
+    trimmed = strip_control("line")
+    records = lines.where(is_record_line(trimmed) & is_well_formed_element(trimmed))
+    shuffled = records.select(F.xxhash64("source_file", "line_no", F.lit(seed)).alias("order"), without_attributes(trimmed, ["Id", "UserId"], ["CreationDate"]).alias("line"))
+    shuffled.repartitionByRange(files, "order").sortWithinPartitions("order").select("line").write.mode("errorifexists").text(path)

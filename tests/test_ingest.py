@@ -193,3 +193,27 @@ def test_character_references_in_dump_lines(spark):
     assert [got[i].attrs["A"] for i in range(len(good))] == list(good.values())
     assert [got[i].ok for i in range(len(good), len(lines))] == [False] * len(bad) + [True, True, False, False]
     assert df.select(attribute_map(F.col("line"))).where("ok OR NOT ok").count() == len(lines)
+
+
+def test_anonymized_dump_keeps_values_as_written(spark):
+    # Records made up for this test.
+    raw = [
+        '  <row Id="1" PostId="7" Text="say &quot;T=\'x\'&quot;  &amp;amp;" CreationDate="2012-05-01T09:00:00.000" UserId="9" />\r',
+        "<row UserId='9' Text='a\nb \"c\"' New = 'T1' Id='x'></row>",
+        '<row Id="3" Text="broken" UserId"=8" />',
+        "<comments>",
+        "<row />",
+    ]
+    orders = []
+    for _ in range(2):
+        path = new_output_dir(spark, "test_anonymized")
+        D.write_anonymized(lines_frame(spark, raw), path, 1, 7)
+        orders.append([r.value for r in spark.read.text(path).collect()])
+    assert orders[0] == orders[1]
+    assert sorted(orders[0]) == [
+        "<row />",
+        '<row PostId="7" Text="say &quot;T=\'x\'&quot;  &amp;amp;" CreationDate="2012-05-01" />',
+        "<row Text='a b \"c\"' New='T1' />",
+    ]
+    for line in orders[0]:
+        ET.fromstring(line)

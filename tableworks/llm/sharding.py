@@ -2,13 +2,15 @@
 
 Groups of equal texts are indivisible. In order of falling size, each enters the bin
 with the least room that still holds it, which a balanced tree of the bins' remaining
-room finds in logarithmic time. Groups are far too many to place one by one, so all but
-the largest are first gathered into lots by a hash of their text; a bounded number of
-large groups and lots is then packed.
+room finds in logarithmic time. A group above an even share has a bin of its own, so
+that it does not set the size of the others. Groups are far too many to place one by
+one, so all but the largest are first gathered into lots by a hash of their text; a
+bounded number of large groups and lots is then packed.
 """
 
 from __future__ import annotations
 
+import heapq
 import random
 from typing import Any
 
@@ -73,6 +75,37 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     return placed
 
 
+def emptiest_first(sizes: list[int], shards: int) -> list[int]:
+    """The bin of each size when, in falling order, each enters the emptiest of ``shards`` bins."""
+    bins, placed = [(0, number) for number in range(shards)], [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        filled, placed[i] = bins[0]
+        heapq.heapreplace(bins, (filled + sizes[i], placed[i]))
+    return placed
+
+
+def deal(sizes: list[int], shards: int) -> list[int]:
+    """Bins of nearly equal sums for ``sizes``; one above an even share of what is left gets a bin of its own."""
+    order, left, alone = sorted(range(len(sizes)), key=lambda i: -sizes[i]), sum(sizes), 0
+    while alone < min(len(sizes), shards - 1) and sizes[order[alone]] * (shards - alone) > left:
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = [sizes[i] for i in order[alone:]]
+
+    def unevenness(placed: list[int]) -> int:
+        sums = [0] * (shards - alone)
+        for size, number in zip(rest, placed):
+            sums[number] += size
+        return max(sums) - min(sums)
+
+    # A few large sizes can fill the tightest bins in pairs and leave other bins empty.
+    best = min(pack_into(rest, shards - alone), emptiest_first(rest, shards - alone), key=unevenness)
+    placed = [0] * len(sizes)
+    for i, number in zip(order, [*range(alone), *(alone + number for number in best)]):
+        placed[i] = number
+    return placed
+
+
 def pack_into(sizes: list[int], shards: int) -> list[int]:
     """Bins for ``sizes`` at the smallest capacity, to one part in 100,000, that needs at most ``shards`` bins."""
     if not sizes:
@@ -94,7 +127,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, lots: int = LOTS) -> Data
     Returns each row's ``doc_id``, ``size`` (UTF-8 bytes of the text plus one),
     ``text_crc32``, ``shard`` and ``slot``, the row's place in its shard from 0 without
     gaps. A null text counts as empty. A group of equal texts larger than an even share
-    fills a shard alone. Repeated rows and null ids each keep a row; other columns are ignored.
+    fills a shard alone, and the others share out the rest evenly. Repeated rows and
+    null ids each keep a row; other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = docs.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("text_key"))
@@ -103,6 +137,6 @@ def shard_documents(docs: DataFrame, shards: int = 16, lots: int = LOTS) -> Data
     # At most ``lots`` groups can be that large.
     dealt = sized.join(F.broadcast(large), "text_key", "left").withColumn("lot", F.coalesce("lot", F.pmod(F.xxhash64("text_key"), F.lit(lots)).cast("string")))
     sums = sorted(tuple(r) for r in dealt.groupBy("lot").agg(F.sum("size")).collect())
-    placed = pack_into([size for _, size in sums], shards)
+    placed = deal([size for _, size in sums], shards)
     shard_of = docs.sparkSession.createDataFrame([(lot, shard) for (lot, _), shard in zip(sums, placed)], "lot string, shard int")
     return number_within(dealt.join(F.broadcast(shard_of), "lot").select("doc_id", "size", "text_crc32", "shard"), "shard", "slot")

@@ -10,6 +10,7 @@ the best labels of a page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -23,7 +24,12 @@ from tableworks.llm.layouts import labelled_pages
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
-UNSEEN = frozenset("script style head title template noscript svg iframe object select option button textarea canvas audio video".split())
+UNSEEN = frozenset("script style head title template noscript svg iframe object select datalist button textarea canvas audio video".split())
+# Unseen elements that may hold whole sections. The others have been left open by mistake when a section starts.
+HOLDERS = frozenset("template noscript object canvas audio video".split())
+# End tags inside these do not close anything outside.
+SEALED = frozenset("template object".split())
+SECTIONING = frozenset("article aside body footer header main nav section".split())
 # An opening tag of the key ends an open element of the value.
 ENDS = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "body": {"head"}}
 # Elements that hold blocks; an end tag inside them does not close anything outside.
@@ -38,6 +44,8 @@ class BlockParser(HTMLParser):
         self.blocks: list[tuple[str, list[str]]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.unseen = ""
+        self.inside: Counter[str] = Counter()  # open elements in the unseen one
+        self.inline: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -59,15 +67,24 @@ class BlockParser(HTMLParser):
             names.add("copyright sign")
         return list(names)
 
+    def ends_unseen(self, tag: str) -> bool:
+        """Whether an opening ``tag`` shows that the unseen element is over, though it was not closed."""
+        if self.unseen in ("head", "title") and tag in ("body", "article", "div", "p", "nav", "main"):
+            return True
+        return tag in SECTIONING and self.unseen not in HOLDERS and not self.inside["foreignobject"]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen:
-            if not (self.unseen in ("head", "title") and tag in ("body", "article", "div", "p", "nav", "main")):
+            if not self.ends_unseen(tag):
+                self.inside[tag] += tag not in VOID
                 return
             self.unseen = ""
         if tag in UNSEEN:
             self.unseen = tag
+            self.inside.clear()
             return
         if tag in INLINE:
+            self.inline[tag] += tag not in VOID
             self.in_link = tag == "a" or self.in_link
             if tag == "br":
                 self.parts.append(" ")
@@ -88,9 +105,18 @@ class BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            self.unseen = "" if tag == self.unseen else self.unseen
-            return
+            if self.inside[tag]:
+                self.inside[tag] -= 1
+                return
+            if tag == self.unseen:
+                self.unseen = ""
+                return
+            encloses = self.inline[tag] or any(name == tag for name, _ in self.open)
+            if self.unseen in SEALED or not encloses:
+                return
+            self.unseen = ""
         if tag in INLINE:
+            self.inline[tag] = max(0, self.inline[tag] - 1)
             self.in_link = self.in_link and tag != "a"
             return
         self.flush()

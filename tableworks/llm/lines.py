@@ -4,7 +4,9 @@ Boilerplate repeats across documents with small changes: a date, a name, a numbe
 in log parsing, lines descend a tree of fixed depth, by their number of words and then
 by their first words, with words that hold digits taken as variable. At each leaf, a
 word that many documents have at one position belongs to the template, and all other
-words there are variable fields.
+words there are variable fields. In a large leaf the values of a field are frequent
+too, so a line also counts for the templates that turn its least frequent words into
+fields, one after the other.
 
 Templates that recur are boilerplate if they stand in different surroundings. Lines of
 boilerplate stand together, so once the outer lines of a block are known, the inner ones
@@ -138,7 +140,7 @@ def drop_recurring_lines(
     least = F.ceil(fixed_share * F.size("words"))
     placed = (
         candidates.join(fixed, "leaf")
-        .select("text_key", "line", "place", "above", "below", F.lit(min_docs).alias("needed"), F.explode(F.slice(templates(least), -1, 1)).alias("template"))
+        .select("text_key", "line", "place", "above", "below", F.lit(min_docs).alias("needed"), F.explode(templates(least)).alias("template"))
         .checkpoint()
     )
     recurring = placed.groupBy("template", "text_key").agg(F.first("needed").alias("needed")).groupBy("template").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n >= needed")

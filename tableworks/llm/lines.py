@@ -98,13 +98,14 @@ def boilerplate(held: DataFrame, copied_share: float) -> DataFrame:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 10, min_words: int = 4, depth: int = 3, fixed_share: float = 0.6, copied_share: float = 0.5
+    docs: DataFrame, min_docs: int = 10, min_words: int = 4, depth: int = 3, fixed_share: float = 0.6, copied_share: float = 0.5, min_docs_short: int = 20
 ) -> DataFrame:
     """``docs`` without the lines whose template recurs in at least ``min_docs`` different texts and surroundings.
 
     Returns all columns of ``docs``; ``text`` loses the lines, and ``n_lines`` and ``n_dropped`` are added
     (replacing columns of these names). A template must be fixed in at least ``fixed_share`` of its words.
-    Lines under ``min_words`` words stay, since short answers recur by chance. Copies of one document share lines, but
+    Short answers recur by chance, so lines under ``min_words`` words must repeat exactly, in at least
+    ``min_docs_short`` texts and surroundings; single words stay. Copies of one document share lines, but
     also what surrounds them; a template is not boilerplate if the same two neighbours stand in more than
     ``copied_share`` of its texts.
 
@@ -123,7 +124,7 @@ def drop_recurring_lines(
             x["line"].alias("line"), i.alias("place"), x["words"].alias("words"), F.xxhash64(spaces(x["words"]), F.get(openings, i)).alias("leaf"),
             F.when(i > 0, F.get(openings, i - 1)).alias("above"), F.get(openings, i + 1).alias("below"))),
     ))
-    lines = texts.where("text IS NOT NULL").select("text_key", F.inline(with_neighbours)).where(spaces(F.trim("words")) >= min_words - 1)
+    lines = texts.where("text IS NOT NULL").select("text_key", F.inline(with_neighbours))
     crowded = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where((F.col("n") >= min_docs) & (F.col("a") < F.col("b")))
     candidates = lines.join(crowded.select("leaf"), "leaf").dropDuplicates(["text_key", "line"]).withColumn("words", F.split(masked(F.col("words")), " ")).checkpoint()
 
@@ -137,10 +138,11 @@ def drop_recurring_lines(
         .groupBy("leaf")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "at", "word"), "n"))).alias("fixed"))
     )
-    least = F.ceil(fixed_share * F.size("words"))
+    short = F.size(F.array_remove("words", "")) < min_words
+    least = F.when(short, F.size("words")).otherwise(F.ceil(fixed_share * F.size("words")))
     placed = (
         candidates.join(fixed, "leaf")
-        .select("text_key", "line", "place", "above", "below", F.lit(min_docs).alias("needed"), F.explode(templates(least)).alias("template"))
+        .select("text_key", "line", "place", "above", "below", F.when(short, min_docs_short).otherwise(min_docs).alias("needed"), F.explode(templates(least)).alias("template"))
         .checkpoint()
     )
     recurring = placed.groupBy("template", "text_key").agg(F.first("needed").alias("needed")).groupBy("template").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n >= needed")

@@ -84,6 +84,19 @@ SENTENCES = {
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "zlib": "this software is provided as is without any express or implied warranty",
 }
+# SPDX identifiers by label, as lower-case words.
+SPDX_IDS = {
+    "afl": "afl [123] [012]", "agpl": "agpl [13] 0", "apache": "apache [12] [01]", "artistic": "artistic [12] 0", "beerware": "beerware", "blueoak": "blueoak 1 0 0",
+    "bsd": "0bsd|bsd 1 clause", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause", "bsd-4-clause": "bsd 4 clause", "bsl": "bsl 1 0", "busl": "busl 1 1",
+    "cc-by": "cc by [1-4] [05]", "cc-by-nc": "cc by nc [1-4] [05]", "cc-by-nc-nd": "cc by nc nd [1-4] [05]", "cc-by-nc-sa": "cc by nc sa [1-4] [05]",
+    "cc-by-nd": "cc by nd [1-4] [05]", "cc-by-sa": "cc by sa [1-4] [05]", "cc0": "cc0 1 0", "cddl": "cddl 1 [01]", "cecill": "cecill (?:[12] [01]|b|c)",
+    "cpal": "cpal 1 0", "cpl": "cpl 1 0", "ecl": "ecl [12] 0", "elastic": "elastic 2 0", "epl": "epl [12] 0", "eupl": "eupl 1 [012]", "fdl": "gfdl 1 [123]",
+    "gpl": "gpl [123] 0", "hpnd": "hpnd", "isc": "isc", "lgpl": "lgpl [23] [01]", "lppl": "lppl 1 (?:[012]|3a|3c)", "mit": "mit(?: 0)?", "mpl": "mpl [12] [01]",
+    "ms-pl": "ms pl", "ms-rl": "ms rl", "ncsa": "ncsa", "odbl": "odbl 1 0", "ofl": "ofl 1 [01]", "osl": "osl [123] [01]", "php": "php 3 01?", "postgresql": "postgresql",
+    "psf": "psf 2 0|python 2 0", "qpl": "qpl 1 0", "sspl": "sspl 1 0", "unlicense": "unlicense", "upl": "upl 1 0", "vim": "vim", "w3c": "w3c", "wtfpl": "wtfpl",
+    "zlib": "zlib", "zpl": "zpl [12] [01]",
+}
+SPDX_TAG = "spdx license identifier"
 VERSION = r"(?: (?:version|v) ?[0-9]+(?: [0-9]+)?| v?[0-9] 0| [0-9] [0-9])?"
 # Ways to state a license, best first: words around the name, and how sure such a match is.
 FORMS = [
@@ -97,6 +110,7 @@ FORMS = [
 def signature_rules() -> list[tuple[tuple[str, ...], list[tuple[int, str, str, str, float]]]]:
     """All rules by their keywords: rank (lower is better), label, regular expression, a second keyword, certainty."""
     rules = [((sentence,), [(0, label, sentence, sentence, 1.0)]) for label, sentence in SENTENCES.items()]
+    rules.append(((SPDX_TAG,), [(1, label, f"{SPDX_TAG} (?:{name})", SPDX_TAG, 1.0) for label, name in SPDX_IDS.items()]))
     for label, (name, *keywords) in NAMES.items():
         rules.append((tuple(keywords), [(rank, label, form.format(name=name), word, sure) for rank, (form, word, sure) in enumerate(FORMS, 1)]))
     return rules

@@ -161,7 +161,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         return let(F.array_distinct(found), lambda all_found: F.sort_array(F.filter(all_found, lambda a: ~F.exists(all_found, lambda b: within(a, b)))))
 
     # A license is named by one of these words, whatever its rule.
-    hint = r"(?i)licen[cs]e|gpl|cc.{1,3}by|cc0|creative|public domain|copyright|permi|bsd|cddl|cecill|eupl|gfdl|mpl|odbl|wtfpl|asl"
+    hint = r"(?i)licen[cs]e|gpl|cc.{1,3}by|cc0|creative|public domain|copyright|permi|bsd|cddl|cecill|eupl|gfdl|mpl|odbl|wtfpl|asl|warranty"
     text = F.coalesce(F.col("text"), F.lit(""))
     spaced = F.concat(F.lit(" "), F.regexp_replace(ascii_lower(text), NON_WORD, " "), F.lit(" "))
     spaced = F.regexp_replace(spaced, "^  +|  +$", " ")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm import decontaminate, html, licenses, lines, packing, passages, quality, secrets, sharding, simhash
+from tableworks.llm import decontaminate, html, jaccard, licenses, lines, packing, passages, quality, secrets, sharding, simhash, whitening
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -86,3 +86,17 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         labels("phrases").alias("base_labels"), labels("phrases", "detections").alias("labels"), best.alias("score"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight leading components of each embedding, whitened, from entries in steps of 1/1024."""
+    entry = F.col("embedding")
+    bad = F.exists(entry, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    rows = read(spark, base_dir, "embeddings").where(entry.isNotNull() & ~bad)
+    fixed = rows.select("vec_id", F.transform(entry, lambda c: (F.floor(1024 * c.cast("double")) + 100_000).cast("long")).alias("vector"))
+    return whitening.whiten(fixed, components=8)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.group_similar(read(spark, base_dir, "documents"), shingle=3, percent=90)

@@ -165,7 +165,7 @@ def crowded_links(sets: DataFrame, members: DataFrame, postings: DataFrame, perc
     def run(block: pa.Table) -> pa.Table:
         number = block["number"].to_numpy()
         hashes = [h.values.to_numpy() for h in block["hashes"]]
-        sketch = np.array([p.values.to_numpy() for p in block["parity"]])
+        sketch = np.array([p.values.to_numpy() for p in block["parity"]]).view(np.uint64)
         links = np.array(list(tree_links(hashes, sketch, percent)), np.int64).reshape(-1, 2)
         return pa.table({"a": number[links[:, 0]], "b": number[links[:, 1]]})
 

@@ -71,8 +71,11 @@ def rayleigh(matrix: np.ndarray, shift: float, found: list[np.ndarray], number:
 
 def leading_components(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of a covariance matrix, falling, and their unit vectors as rows."""
-    bound = float(np.abs(matrix).sum(axis=1).max()) * (1 + 1e-9) if len(matrix) else 0.0
-    exact = max(bound, np.finfo(float).tiny) * 1e-13
+    if not matrix.any():
+        none = min(count, len(matrix))
+        return np.zeros(none), np.eye(len(matrix))[:none]
+    bound = float(np.abs(matrix).sum(axis=1).max()) * (1 + 1e-9)
+    exact = bound * 1e-13
     counts = {-exact: len(matrix), bound: 0}  # eigenvalues above a shift
     values: list[float] = []
     vectors: list[np.ndarray] = []

@@ -16,7 +16,6 @@ from tableworks.sources import dump as D
 from tableworks.sources import generate as G
 from tableworks.sources import kv as KV
 from tableworks.sources import lines as L
-from tableworks.sources import versions as V
 from tableworks.sources import xml_records as X
 from tableworks.sources.schemas import read_table
 
@@ -145,31 +144,29 @@ def _winning_users(spark: SparkSession, base_dir: str, required: list[str]) -> D
     return O.latest_per_key(users, "id", [F.col("last_access_date"), F.col("reputation")])
 
 
-def export_reputation(spark: SparkSession, base_dir: str, store: str, hash_name: str, hosts: int) -> DataFrame:
-    """Commit one entry per user (the winning reputation) as a new version of the store."""
-    entries = KV.kv_entries(_winning_users(spark, base_dir, ["id", "reputation"]), "id", "reputation", hash_name, hosts)
-    current = V.latest_version_path(spark, store)
-    if current is not None:
-        kept = spark.read.schema(KV.STORE_SCHEMA).parquet(current)
-        kept = kept.join(entries.select("hash_name", "field"), ["hash_name", "field"], "left_anti")
-        entries = kept.unionByName(entries)
-    path = V.commit_new_version(entries, store, KV.write_store)
-    return spark.read.schema(KV.STORE_SCHEMA).parquet(path)
-
+def reputation_kv_export(
+    spark: SparkSession, base_dir: str, hash_name: str = KV_HASH_NAME, hosts: int = KV_HOSTS, target: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Upsert each user's reputation into a named hash of the sharded store.
 
-def reputation_kv_export(spark: SparkSession, base_dir: str, hash_name: str = KV_HASH_NAME, hosts: int = KV_HOSTS) -> DataFrame:
-    """Upsert each user's reputation into a named hash of the sharded store."""
-    store = new_output_dir(spark, "kv_store")
-    written = export_reputation(spark, base_dir, store, hash_name, hosts)
-    return written.where(F.col("hash_name") == hash_name).select("shard", "hash_name", "field", "value")
+    The store's new contents are written to the new folder ``target``; ``stored`` is the
+    folder of its earlier contents, if any. Returns the entries of the hash.
+    """
+    entries = KV.kv_entries(_winning_users(spark, base_dir, ["id", "reputation"]), "id", "reputation", hash_name, hosts)
+    old = None if stored is None else spark.read.schema(KV.STORE_SCHEMA).parquet(stored)
+    target = target or new_output_dir(spark, "kv_store")
+    KV.write_store(KV.upsert_entries(old, entries), target)
+    return KV.read_store(spark, target, [hash_name]).select("shard", "hash_name", "field", "value")
 
 
 def reputation_kv_import(spark: SparkSession, base_dir: str, hash_name: str = KV_HASH_NAME) -> DataFrame:
-    """Every field and value of one named hash, from every host of the store snapshot.
+    """Every field and value of one named hash, from every host of the store, each host read by tasks of its own.
 
     Nothing is de-duplicated: the same field on two hosts gives two rows.
     """
-    return read_table(spark, base_dir, "kv_entries").where(F.col("hash_name") == hash_name).select("host", "field", "value")
+    store = new_output_dir(spark, "kv_hosts")
+    KV.write_by_host(read_table(spark, base_dir, "kv_entries").where(F.col("hash_name") == hash_name), store)
+    return KV.read_hosts(spark, store, hash_name)
 
 
 def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,13 +174,11 @@ def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return _winning_users(spark, base_dir, ["id", "reputation", "last_access_date"]).select(KV.month_name(F.col("last_access_date")).alias("month"), "id", "reputation")
 
 
-def month_partition_write(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
-    """User reputations stored under the month of last access, two months per host.
-
-    ``store`` is the folder of a lasting store whose contents this load replaces; without one, a new store is made.
-    """
-    path = V.commit_new_version(KV.with_shard(_monthly(spark, base_dir)), store or new_output_dir(spark, "month_partitions"), KV.write_months)
-    return spark.read.schema(KV.MONTH_SCHEMA).parquet(path).select("month", "shard", "id", "reputation")
+def month_partition_write(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """User reputations stored under the month of last access, two months per host, in the new folder ``target``."""
+    target = target or new_output_dir(spark, "month_partitions")
+    KV.write_months(KV.with_shard(_monthly(spark, base_dir)), target)
+    return spark.read.schema(KV.MONTH_SCHEMA).parquet(target).select("month", "shard", "id", "reputation")
 
 
 def _journal_copies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,21 +187,28 @@ def _journal_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "kv_writes").groupBy("host", "hash_name", "field").agg(newest).where("newest.value IS NOT NULL")
 
 
-def month_store_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The month store left by the write journal, brought up to date with the users table.
-
-    Each user stands under one month only; ``change`` says what the load did to the entry.
-    """
-    old = (
+def _journal_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The month entry that the write journal leaves for each user: the newest one over all hosts and months."""
+    return (
         _journal_copies(spark, base_dir).where(F.col("hash_name").isin(KV.MONTHS))
         .select("newest", F.col("hash_name").alias("month"), parse_long("field").alias("id"), parse_int("newest.value").alias("reputation"))
         .where("id IS NOT NULL AND reputation IS NOT NULL")
         .groupBy("id").agg(F.max(F.struct("newest.written_at", "newest.write_id", "month", "reputation")).alias("last"))
         .select("last.month", "id", "last.reputation")
     )
-    store = new_output_dir(spark, "month_store")
-    V.commit_new_version(KV.with_shard(old), store, KV.write_months)
-    return KV.update_months(spark, store, _monthly(spark, base_dir))
+
+
+def month_store_update(spark: SparkSession, base_dir: str, target: str | None = None, stored: str | None = None) -> DataFrame:
+    """The month store brought up to date with the users table, each user under one month only.
+
+    The new contents are written to the new folder ``target``, and ``stored`` is the folder
+    of the earlier ones; the first run takes what the write journal left. ``change`` says
+    what the load did to the entry.
+    """
+    old = _journal_months(spark, base_dir) if stored is None else spark.read.schema(KV.MONTH_SCHEMA).parquet(stored)
+    target = target or new_output_dir(spark, "month_store")
+    KV.write_months(KV.update_months(old, _monthly(spark, base_dir)), target)
+    return spark.read.schema(KV.MONTH_SCHEMA).parquet(target).select("month", "shard", "id", "reputation", "change")
 
 
 def reputation_store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from tableworks.operators import filters as FL
 from tableworks.operators import organize as O
 from tableworks.session import new_output_dir
-from tableworks.sources import versions as V
 from tableworks.sources.schemas import USERS, read_table
 
 SORTED_FILES = 5
@@ -92,26 +91,16 @@ def post_tag_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("id bigint, title string, tags string, bin string").parquet(path).select("bin", "id", "title", "tags")
 
 
-def merge_users(spark: SparkSession, target: str, incoming: DataFrame) -> str:
-    """Upsert user rows into the versioned users table at ``target``; returns the new version."""
-    current_path = V.latest_version_path(spark, target)
-    current = None if current_path is None else spark.read.schema(USERS).parquet(current_path)
-    merged = O.merge_latest(current, incoming.select(*USERS.fieldNames()), "id", ["last_access_date", "reputation"])
-    return V.commit_new_version(merged, target)
+def users_latest_upsert(spark: SparkSession, base_dir: str, target: str | None = None, stored: str | None = None) -> DataFrame:
+    """Merge all user records into a current users table: one row per id, newest wins.
 
-
-def read_current_users(spark: SparkSession, target: str) -> DataFrame:
-    current_path = V.latest_version_path(spark, target)
-    if current_path is None:
-        return spark.createDataFrame([], USERS)
-    return spark.read.schema(USERS).parquet(current_path)
-
-
-def users_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all user records into a current users table: one row per id, newest wins."""
-    target = new_output_dir(spark, "users_current")
-    merge_users(spark, target, read_table(spark, base_dir, "users"))
-    return read_current_users(spark, target)
+    The merged table is written to the new folder ``target``; ``stored`` is the folder of
+    the table so far, if there is one. Merging the same records again changes nothing.
+    """
+    old = None if stored is None else spark.read.schema(USERS).parquet(stored)
+    target = target or new_output_dir(spark, "users_current")
+    O.merge_latest(old, read_table(spark, base_dir, "users"), "id", ["last_access_date", "reputation"]).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(USERS).parquet(target)
 
 
 # --- SQL stating each result, for DuckDB over the same tables -----------------

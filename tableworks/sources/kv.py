@@ -1,21 +1,22 @@
 """A sharded key-value store of named hashes, laid out as a Parquet dataset.
 
 The store holds ``(hash_name, shard, field, value)`` entries; one shard is one store
-host. Exports pick one winning value per field, place it on a shard that depends on
-the field alone, and commit a new version of each touched hash in full, so a retry
-or re-run leaves the same contents. Reads filter on the hash name and shard, which
-Spark turns into partition pruning: only the requested hashes and hosts are read.
+host. Exports pick one winning value per field and place it on a shard that depends on
+the field alone, so a retry or re-run leaves the same contents. Reads filter on the hash
+name and shard, which Spark turns into partition pruning: only the requested hashes and
+hosts are read. An update reads the stored contents and gives the new ones, which go to a
+new folder; the old folder stays as it is until its owner removes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.text import parse_int, parse_long
-from tableworks.sources import versions as V
 
 # English three-letter month names in calendar order, as stored in the month hashes.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
@@ -59,6 +60,32 @@ def read_store(spark: SparkSession, path: str, hash_names: Sequence[str], shards
     return df
 
 
+def upsert_entries(stored: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """``stored`` entries with ``entries`` added or put in the place of the same field of the same hash."""
+    if stored is None:
+        return entries
+    return stored.join(entries.select("hash_name", "field"), ["hash_name", "field"], "left_anti").unionByName(entries)
+
+
+def write_by_host(entries: DataFrame, path: str) -> None:
+    """Write ``entries(host, hash_name, field, value)`` as found, in one folder for each hash and host."""
+    entries.select("host", "hash_name", "field", "value").write.partitionBy("hash_name", "host").mode("errorifexists").parquet(path)
+
+
+def read_hosts(spark: SparkSession, path: str, hash_name: str, max_hosts: int = 10_000) -> DataFrame:
+    """``host, field, value`` of one hash from a store written by ``write_by_host``.
+
+    Each host is a scan of its own, so no task reads from two hosts: a slow or failed host
+    holds up or repeats its own tasks only. Only the list of hosts reaches the driver.
+    """
+    store = spark.read.schema("field string, value string, hash_name string, host string").parquet(path).where(F.col("hash_name") == hash_name)
+    hosts = [row.host for row in store.select("host").distinct().sort("host").limit(max_hosts + 1).collect()]
+    if len(hosts) > max_hosts:
+        raise ValueError(f"more than {max_hosts} hosts")
+    scans = [store.where(F.col("host").eqNullSafe(host)).select("host", "field", "value") for host in hosts]
+    return reduce(DataFrame.union, scans) if scans else store.select("host", "field", "value")
+
+
 def month_name(ts: Column) -> Column:
     """``JAN`` ... ``DEC`` for a timestamp, the year ignored."""
     return F.upper(F.date_format(ts, "MMM"))
@@ -109,18 +136,17 @@ def write_months(rows: DataFrame, path: str) -> None:
     rows.write.partitionBy("shard", "month").mode("errorifexists").parquet(path)
 
 
-def update_months(spark: SparkSession, store: str, load: DataFrame) -> DataFrame:
-    """Merge ``load(month, id, reputation)``, one row for each id, into the month store at ``store``.
+def update_months(stored: DataFrame | None, load: DataFrame) -> DataFrame:
+    """``stored(month, id, reputation)`` brought up to date with ``load`` of the same columns, one row for each id in both.
 
-    Returns the store's new contents. ``change`` is ``added``, ``moved`` (to another month),
-    ``updated`` (another reputation) or ``kept``. Loading the same rows again changes nothing.
+    Returns ``month, shard, id, reputation, change``; ``change`` is ``added``, ``moved`` (to
+    another month), ``updated`` (another reputation) or ``kept``. Loading the same rows again
+    changes nothing.
     """
-    current = V.latest_version_path(spark, store)
-    stored = spark.createDataFrame([], MONTH_SCHEMA) if current is None else spark.read.schema(MONTH_SCHEMA).parquet(current)
+    stored = load.limit(0) if stored is None else stored
     old = stored.select("id", F.struct("month", "reputation").alias("old"))
     both = old.join(load.select("id", F.struct("month", "reputation").alias("new")), "id", "full")
     differs = lambda name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
     change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").when(differs("month"), "moved").when(differs("reputation"), "updated").otherwise("kept")
     merged = both.select("id", F.coalesce("new", "old").alias("entry"), change.alias("change")).select("id", "entry.*", "change")
-    path = V.commit_new_version(with_shard(merged), store, write_months)
-    return spark.read.schema(MONTH_SCHEMA).parquet(path).select("month", "shard", "id", "reputation", "change")
+    return with_shard(merged).select("month", "shard", "id", "reputation", "change")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tableworks.operators import organize as O
 from tableworks.plans import filtering, inout, multistep, organizing
 from tableworks.session import new_output_dir
-from tableworks.sources.versions import commit_new_version, latest_version_path
 from tableworks.sources import generate as G
 from tableworks.sources import kv as KV
 from tableworks.sources.schemas import USERS, read_table
@@ -106,47 +105,46 @@ def snapshot_rows(spark):
     )
 
 
-def test_upsert_keeps_newest_and_is_idempotent_and_order_free(spark):
-    rows = snapshot_rows(spark)
-    expect = {1: "b", 2: "e", 3: "f"}
-    t1 = new_output_dir(spark, "test_upsert")
-    organizing.merge_users(spark, t1, rows)
-    first = sorted(organizing.read_current_users(spark, t1).collect())
-    assert {r.id: r.display_name for r in first} == expect
-    organizing.merge_users(spark, t1, rows)
-    assert sorted(organizing.read_current_users(spark, t1).collect()) == first
-    t2 = new_output_dir(spark, "test_upsert_batches")
-    for part in (rows.where(F.col("display_name").isin("b", "f")), rows.where(~F.col("display_name").isin("b", "f"))):
-        organizing.merge_users(spark, t2, part)
-    assert sorted(organizing.read_current_users(spark, t2).collect()) == first
+def test_upsert_keeps_newest_and_is_idempotent_and_order_free(spark, tmp_path):
+    rows, merged = snapshot_rows(spark), []
+
+    def merge(part, stored):
+        base = f"{tmp_path}/{len(merged)}"
+        part.write.parquet(f"{base}/users.parquet")
+        merged.append(sorted(organizing.users_latest_upsert(spark, base, f"{base}/out", stored).collect()))
+        return f"{base}/out"
+
+    once = merge(rows, None)
+    assert {r.id: r.display_name for r in merged[0]} == {1: "b", 2: "e", 3: "f"}
+    merge(rows, once)
+    merge(rows.where(~F.col("display_name").isin("b", "f")), merge(rows.where(F.col("display_name").isin("b", "f")), None))
+    assert merged[1] == merged[0] == merged[3]
 
 
 def test_store_export_is_rerunnable_and_shards_by_field(spark):
     base = os.path.join(data_root(), "sf0.001")
-    store = new_output_dir(spark, "test_store")
-    first = sorted(inout.export_reputation(spark, base, store, "user_reputation", 4).collect())
-    second = sorted(inout.export_reputation(spark, base, store, "user_reputation", 4).collect())
-    assert first == second
+    stores = [new_output_dir(spark, "test_store") for _ in range(3)]
+    first = sorted(inout.reputation_kv_export(spark, base, "user_reputation", 4, stores[0]).collect())
+    other = sorted(inout.reputation_kv_export(spark, base, "other", 4, stores[1], stores[0]).collect())
+    again = sorted(inout.reputation_kv_export(spark, base, "user_reputation", 4, stores[2], stores[1]).collect())
+    assert first == again and len(other) == len(first)
     fields = [r.field for r in first]
     assert len(fields) == len(set(fields))
     assert all(0 <= r.shard < 4 for r in first)
-    again = KV.read_store(spark, latest_version_path(spark, store), ["user_reputation"], [0])
-    assert {r.shard for r in again.collect()} <= {0}
-
+    assert sorted(KV.read_store(spark, stores[2], ["other"]).select(*other[0].__fields__).collect()) == other
+    assert {r.shard for r in KV.read_store(spark, stores[2], ["user_reputation"], [0]).collect()} <= {0}
 
-def test_commit_after_a_failed_write(spark):
-    root = new_output_dir(spark, "test_retry")
-    commit_new_version(spark.range(3), root)
 
-    def fails(df, path):
-        df.limit(1).write.parquet(path)
-        raise OSError("the executor is gone")
-
-    with pytest.raises(OSError):
-        commit_new_version(spark.range(5), root, fails)
-    assert spark.read.parquet(latest_version_path(spark, root)).count() == 3
-    commit_new_version(spark.range(5), root)
-    assert spark.read.parquet(latest_version_path(spark, root)).count() == 5
+def test_no_task_reads_from_two_hosts(spark):
+    # Made-up entries: one host holds most of them, one field is on two hosts.
+    rows = [("kv-1", "points", str(i), "5") for i in range(50)] + [("kv-2", "points", "1", "6"), ("kv-2", "points", "1", "6"), ("kv/3 é", "points", "7", ""), ("kv-4", "other", "1", "1")]
+    store = new_output_dir(spark, "test_hosts")
+    KV.write_by_host(spark.createDataFrame(rows, "host string, hash_name string, field string, value string").repartition(3), store)
+    found = KV.read_hosts(spark, store, "points")
+    assert sorted(tuple(r) for r in found.collect()) == sorted((h, f, v) for h, name, f, v in rows if name == "points")
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("host").alias("hosts")).collect()
+    assert len(tasks) >= 3 and all(t.hosts == 1 for t in tasks)
+    assert KV.read_hosts(spark, store, "unknown").count() == 0
 
 
 def test_month_names_are_validated(spark):
@@ -222,12 +220,19 @@ def test_year_and_bin_outputs_are_separate_folders(spark):
 
 
 def test_loading_users_again_leaves_the_month_store_as_it_is(spark):
-    from tableworks.sources import kv
-
-    store = new_output_dir(spark, "test_months")
-    load = lambda *rows: kv.update_months(spark, store, spark.createDataFrame(rows, "month string, id bigint, reputation int"))
+    months = lambda *rows: spark.createDataFrame(rows, "month string, id bigint, reputation int")
     found = lambda df: {(r.id, r.month, r.shard, r.reputation, r.change) for r in df.collect()}
-    assert found(load(("JAN", 1, 5), ("FEB", 2, 6), ("DEC", 3, 7))) == {(1, "JAN", 0, 5, "added"), (2, "FEB", 0, 6, "added"), (3, "DEC", 5, 7, "added")}
-    second = {(1, "MAR", 1, 5, "moved"), (2, "FEB", 0, 8, "updated"), (3, "DEC", 5, 7, "kept")}
-    assert found(load(("MAR", 1, 5), ("FEB", 2, 8))) == second
-    assert found(load(("MAR", 1, 5), ("FEB", 2, 8))) == {(*row[:4], "kept") for row in second}
+    first = KV.update_months(None, months(("JAN", 1, 5), ("FEB", 2, 6), ("DEC", 3, 7)))
+    assert found(first) == {(1, "JAN", 0, 5, "added"), (2, "FEB", 0, 6, "added"), (3, "DEC", 5, 7, "added")}
+    load = months(("MAR", 1, 5), ("FEB", 2, 8))
+    second = KV.update_months(first, load)
+    assert found(second) == {(1, "MAR", 1, 5, "moved"), (2, "FEB", 0, 8, "updated"), (3, "DEC", 5, 7, "kept")}
+    assert found(KV.update_months(second, load)) == {(*row[:4], "kept") for row in found(second)}
+
+
+def test_month_store_update_goes_on_from_the_last_one(spark):
+    base, folders = os.path.join(data_root(), "odd"), [new_output_dir(spark, "test_months") for _ in range(2)]
+    first = inout.month_store_update(spark, base, folders[0])
+    second = inout.month_store_update(spark, base, folders[1], folders[0])
+    assert {r.change for r in second.collect()} == {"kept"}
+    assert sorted(first.drop("change").collect()) == sorted(second.drop("change").collect())

@@ -7,6 +7,8 @@ values are entity-decoded, all with Spark's built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ ATTRIBUTE = _S + r"+(" + _NAME + r")" + _S + r"*=" + _S + r"*(?:\"([^\"]*)\"|'([
 _BAD_AMPERSAND = r"&(?!(?:lt|gt|amp|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
 
 
+# Characters that no XML text may hold, not even as references.
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF"
+# Follows the name of an attribute whose value had such characters; see ``xml_attribute``.
+ESCAPED = ".escaped"
+
+
 def element_pattern(tag: str) -> str:
     """Full-line pattern of one empty element, ``<tag .../>`` or ``<tag ...></tag>``, with quoted attributes."""
     return r"^<" + tag + r"(?:" + _S + r"+" + _NAME + _S + r"*=" + _S + r"*" + _VALUE + r")*" + _S + r"*(?:/>|></" + tag + _S + r"*>)\z"
@@ -50,37 +58,35 @@ def attribute_raw_values(trimmed: Column) -> Column:
     )
 
 
-def _code(digits: Column, base: int, controls: bool) -> Column:
-    """The character code that a numeric reference's digits name; null if no XML text may hold it.
-
-    ``controls`` also allows control characters, which XML 1.1 does as references.
-    """
+def _code(digits: Column, base: int) -> Column:
+    """The character code that a numeric reference's digits name; null if no XML text may hold it."""
     short = F.regexp_replace(digits, "^0+(?=.)", "")
     code = F.when(F.length(short) <= 7, F.conv(short, base, 10).cast("long"))
-    allowed = (code.between(0x1, 0x1F) if controls else code.isin(0x9, 0xA, 0xD)) | code.between(0x20, 0xD7FF) | code.between(0xE000, 0xFFFD) | code.between(0x10000, 0x10FFFF)
+    allowed = code.isin(0x9, 0xA, 0xD) | code.between(0x20, 0xD7FF) | code.between(0xE000, 0xFFFD) | code.between(0x10000, 0x10FFFF)
     return F.when(allowed, code)
 
 
-def has_bad_reference(trimmed: Column, controls: bool = False) -> Column:
+def has_bad_reference(trimmed: Column) -> Column:
     """True if an '&' starts no reference, or a numeric one names no XML character."""
-    named = lambda pattern, base: F.exists(F.regexp_extract_all(trimmed, F.lit(pattern), 1), lambda d: _code(d, base, controls).isNull())
+    named = lambda pattern, base: F.exists(F.regexp_extract_all(trimmed, F.lit(pattern), 1), lambda d: _code(d, base).isNull())
     return trimmed.rlike(_BAD_AMPERSAND) | (trimmed.contains("&#") & (named("&#([0-9]+);", 10) | named("&#x([0-9A-Fa-f]+);", 16)))
 
 
-def is_well_formed_element(trimmed: Column, tag: str = "row", controls: bool = False) -> Column:
-    """One well-formed empty element: grammar, references, a single '<', unique names."""
+def is_well_formed_element(trimmed: Column, tag: str = "row") -> Column:
+    """One well-formed empty element: grammar, characters, references, a single '<', unique names."""
     names = attribute_names(trimmed)
     inside = F.regexp_replace(F.substring(trimmed, 2, 1 << 30), "></" + tag + _S + r"*>\z", "")
     return (
         trimmed.rlike(element_pattern(tag))
-        & ~has_bad_reference(trimmed, controls)
+        & ~trimmed.rlike(f"[{_FORBIDDEN}]")
+        & ~has_bad_reference(trimmed)
         & (F.instr(inside, "<") == 0)
         & (F.size(names) == F.size(F.array_distinct(names)))
     )
 
 
 def _character(digits: Column, base: int) -> Column:
-    return F.decode(F.unhex(F.lpad(F.hex(_code(digits, base, True)), 8, "0")), "UTF-32")
+    return F.decode(F.unhex(F.lpad(F.hex(_code(digits, base)), 8, "0")), "UTF-32")
 
 
 def decode_xml_entities(c: str | Column) -> Column:
@@ -112,29 +118,41 @@ def decode_xml_entities(c: str | Column) -> Column:
 def escape_xml_attribute(c: str | Column) -> Column:
     """Escape a value for a double-quoted attribute so that it reads back unchanged.
 
-    Markup characters become entities, and every control character (tab, CR, LF
-    included) becomes a numeric reference, so the value survives on one line.
+    Markup characters become entities, and tabs and line breaks numeric references, so the
+    value survives on one line. The value must hold characters that XML allows only.
     """
     out = F.replace(col_of(c).cast("string"), F.lit("&"), F.lit("&amp;"))
     for char, entity in [("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\t", "&#x9;"), ("\n", "&#xA;"), ("\r", "&#xD;")]:
         out = F.replace(out, F.lit(char), F.lit(entity))
-    # Remaining C0 controls are rare; encode each as a numeric reference too.
-    return F.when(
-        out.rlike(r"[\x00-\x1F]"),
-        F.array_join(
-            F.transform(
-                F.regexp_extract_all(out, F.lit(r"[\x00-\x1F]|[^\x00-\x1F]+"), 0),
-                lambda p: F.when(p.rlike(r"^[\x00-\x1F]\z"), F.concat(F.lit("&#x"), F.hex(F.ascii(p)), F.lit(";"))).otherwise(p),
-            ),
-            "",
-        ),
-    ).otherwise(out)
+    return out
+
+
+def _pieces(c: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(pattern), 0), change), "")
+
+
+def with_backslashes(c: Column) -> Column:
+    """Text with ``\\uXXXX`` for characters that XML forbids, and each backslash doubled."""
+    code = lambda p: F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(p)), 4, "0"))
+    return _pieces(c, rf"[{_FORBIDDEN}]|\\|[^{_FORBIDDEN}\\]+", lambda p: F.when(p == "\\", "\\\\").when(p.rlike(f"^[{_FORBIDDEN}]"), code(p)).otherwise(p))
+
+
+def without_backslashes(c: Column) -> Column:
+    """Undo ``with_backslashes``."""
+    character = lambda p: F.decode(F.unhex(F.substring(p, 3, 4)), "UTF-16BE")
+    return _pieces(c, r"\\u[0-9A-F]{4}|\\\\|[^\\]+", lambda p: F.when(p == "\\\\", "\\").when(p.startswith("\\u"), character(p)).otherwise(p))
 
 
 def xml_attribute(name: str, c: str | Column) -> Column:
-    """`` name="value"`` with the value escaped; an empty string when the value is null."""
-    c = col_of(c)
-    return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit(f' {name}="'), escape_xml_attribute(c), F.lit('"')))
+    """`` name="value"`` with the value escaped; an empty string when the value is null.
+
+    XML has no way to write most control characters. A value with any of them gets
+    backslash escapes, and its attribute's name the ending ``.escaped``.
+    """
+    c = col_of(c).cast("string")
+    plain = F.concat(F.lit(f' {name}="'), escape_xml_attribute(c), F.lit('"'))
+    escaped = F.concat(F.lit(f' {name}{ESCAPED}="'), escape_xml_attribute(with_backslashes(c)), F.lit('"'))
+    return F.when(c.isNull(), F.lit("")).when(c.rlike(f"[{_FORBIDDEN}]"), escaped).otherwise(plain)
 
 
 def attribute_map(trimmed: Column) -> Column:

@@ -47,10 +47,12 @@ def write_shuffled(df: DataFrame, files: int, seed: int, path: str) -> None:
     Rows get a seeded random key, are range-partitioned on it and sorted within each
     file, so the written order is a random permutation unrelated to input order.
     """
-    r = "__shuffle_key"
-    df.withColumn(r, row_hash(df, seed)).repartitionByRange(files, r).sortWithinPartitions(r).drop(r).write.mode(
-        "errorifexists"
-    ).parquet(path)
+    write_ordered(df.withColumn("__shuffle_key", row_hash(df, seed)), "__shuffle_key", files, path)
+
+
+def write_ordered(df: DataFrame, key: str, files: int, path: str) -> None:
+    """Write the rows in the order of the column ``key``, without it, spread over ``files`` files."""
+    df.repartitionByRange(files, key).sortWithinPartitions(key).drop(key).write.mode("errorifexists").parquet(path)
 
 
 def nest_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str, child_fields: Sequence[str], name: str) -> DataFrame:

@@ -27,27 +27,55 @@ GENERATION_ROWS_PER_TASK = 100
 DEFAULT_SEED = 42
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str, entities: tuple[str, ...] = tuple(D.ENTITY_SCHEMAS)) -> dict[str, str]:
+def ingest_dump(
+    spark: SparkSession, lines: DataFrame, out_dir: str, entities: tuple[str, ...] = tuple(D.ENTITY_SCHEMAS), place: tuple[str, ...] = ("source_file", "line_no")
+) -> dict[str, str]:
     """Parse dump lines once and write the typed tables of ``entities`` and the
     quarantine of rejected lines under ``out_dir``; returns their paths.
 
-    The classified lines are persisted so the writes share one parse.
+    The classified lines are persisted so the writes share one parse. The columns
+    ``place`` say where a line is from and stay with its row.
     """
     classified = D.classify_records(lines.withColumn("entity", D.entity_of(F.col("source_file")))).persist()
     try:
         paths = {}
         for entity in entities:
             paths[entity] = f"{out_dir}/{entity}"
-            D.typed_rows(classified.where(F.col("entity") == entity), entity).write.mode("errorifexists").parquet(paths[entity])
+            D.typed_rows(classified.where(F.col("entity") == entity), entity, place).write.mode("errorifexists").parquet(paths[entity])
         paths["quarantine"] = f"{out_dir}/quarantine"
-        classified.where(F.col("status") == "reject").select("source_file", "line_no", "line").write.mode(
-            "errorifexists"
-        ).parquet(paths["quarantine"])
+        classified.where(F.col("status") == "reject").select(*place, "line").write.mode("errorifexists").parquet(paths["quarantine"])
         return paths
     finally:
         classified.unpersist()
 
 
+def user_activity(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per user: reputation by the latest user record, numbers of posts and comments, first and last of these.
+
+    One row for each id that a user record, post or comment names. All rows are combined in
+    a single aggregate, on the map side first, so a user who writes most comments does no harm.
+    """
+    kinds = {"posts": posts.withColumnRenamed("owner_user_id", "user_id"), "comments": comments}
+    rows = users.select(F.col("id").alias("user_id"), F.struct("last_access_date", "reputation").alias("record"))
+    for kind, written in kinds.items():
+        rows = rows.unionByName(written.select("user_id", "creation_date", F.lit(kind).alias("kind")), allowMissingColumns=True)
+    count = lambda kind: F.count_if(F.coalesce(F.col("kind") == kind, F.lit(False))).alias(kind)
+    return rows.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        F.max("record").alias("record"), *map(count, kinds), F.min("creation_date").alias("first_activity"), F.max("creation_date").alias("last_activity")
+    ).select("user_id", "record.reputation", *kinds, "first_activity", "last_activity")
+
+
+def dump_files_user_activity(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of dump files, plain or gzip, and report each user's posts, comments and active period.
+
+    The typed tables and the quarantine of rejected lines, each with its file, are written
+    under the new folder ``out_dir``.
+    """
+    lines = L.scan_lines(spark, {"dump": folder}).select(F.col("path").alias("source_file"), "line")
+    paths = ingest_dump(spark, lines, out_dir or new_output_dir(spark, "dump_files"), place=("source_file",))
+    return user_activity(*[spark.read.schema(D.ENTITY_SCHEMAS[e]).parquet(paths[e]) for e in ("users", "posts", "comments")])
+
+
 def _ingest_one(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
     lines = read_table(spark, base_dir, "dump_lines").where(F.col("source_file").endswith(D.ENTITY_FILE_SUFFIX[entity]))
     paths = ingest_dump(spark, lines, new_output_dir(spark, f"dump_{entity}"), (entity,))

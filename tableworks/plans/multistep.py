@@ -95,15 +95,17 @@ def comment_anonymize_and_distinct(spark: SparkSession, base_dir: str, seed: int
     The comments are persisted once and both outputs derive from that copy; the two
     outputs are returned as one frame labelled by ``output``.
     """
-    comments = read_table(spark, base_dir, "comments").persist()
+    comments = read_table(spark, base_dir, "comments")
+    # The order is drawn before persisting, because only the file scan knows each row's place.
+    comments = comments.withColumn("order", FL.row_hash(comments, seed)).persist()
     try:
         root = new_output_dir(spark, "anonymize_and_distinct")
         anon = FL.anonymize(comments, ["id", "user_id"], ["creation_date"])
-        O.write_shuffled(anon, SHUFFLED_FILES, seed, f"{root}/anonymize")
+        O.write_ordered(anon, "order", SHUFFLED_FILES, f"{root}/anonymize")
         S.distinct_keys(comments, "user_id").write.mode("errorifexists").parquet(f"{root}/distinct")
     finally:
         comments.unpersist()
-    anon_back = spark.read.schema(anon.schema).parquet(f"{root}/anonymize")
+    anon_back = spark.read.schema(anon.drop("order").schema).parquet(f"{root}/anonymize")
     distinct_back = spark.read.schema("user_id bigint").parquet(f"{root}/distinct")
     cols = ["output", "user_id", "post_id", "score", "text", "creation_date", "user_display_name"]
     return (

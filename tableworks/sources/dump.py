@@ -28,10 +28,10 @@ def attribute_name(column: str) -> str:
 
 
 def entity_of(source_file: Column) -> Column:
-    """``users``, ``posts`` or ``comments`` by the dump file's name, else null."""
+    """``users``, ``posts`` or ``comments`` by the dump file's name, compressed or not, else null."""
     out = F.lit(None).cast("string")
     for entity, suffix in ENTITY_FILE_SUFFIX.items():
-        out = F.when(source_file.endswith(suffix), F.lit(entity)).otherwise(out)
+        out = F.when(source_file.endswith(suffix) | source_file.endswith(f"{suffix}.gz"), F.lit(entity)).otherwise(out)
     return out
 
 

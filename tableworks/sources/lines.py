@@ -13,9 +13,13 @@ from tableworks.functions.text import WHOLE_NUMBER, parse_int, parse_long, strip
 
 
 def scan_lines(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame:
-    """Read text files (plain or compressed) as ``origin, path, line``, one row per line."""
+    """Read text files as ``origin, path, line``, one row per line, from paths by their origin.
+
+    A path is a file or a folder, which is read with all its subfolders. Lines end at LF,
+    CR LF or CR. Files may be compressed; their names tell how (``.gz``).
+    """
     frames = [
-        spark.read.text(path).select(F.lit(tag).alias("origin"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+        spark.read.option("recursiveFileLookup", True).text(path).select(F.lit(tag).alias("origin"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
         for tag, path in inputs.items()
     ]
     out = frames[0]

@@ -3,8 +3,9 @@
 Each record is written as ``<tag a="..." ...><child b="..." .../>...</tag>``: scalar
 fields become attributes (a null field is left out, an empty string stays
 ``a=""``), and each element of a list of structs becomes one empty child element.
-Markup characters and all control characters are written as references, so tabs,
-line breaks and edge spaces survive, and every record fits on one line.
+Markup characters, tabs and line breaks are written as references, so they and edge spaces
+survive, and every record fits on one line. Characters that XML forbids are written with
+backslashes, so that any XML parser can read the records.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableworks.functions.text import parse_dump_timestamp
-from tableworks.functions.xml import attribute_map, is_well_formed_element, xml_attribute
+from tableworks.functions.xml import ESCAPED, attribute_map, is_well_formed_element, without_backslashes, xml_attribute
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
@@ -28,11 +29,17 @@ def _format(c: Column, t: T.DataType) -> Column:
 def _parse(c: Column, t: T.DataType) -> Column:
     if isinstance(t, T.TimestampNTZType):
         return parse_dump_timestamp(c)
-    if isinstance(t, T.StringType):
-        return c
     return c.try_cast(t)
 
 
+def _value(attributes: Column, field: T.StructField) -> Column:
+    """A field's value from a record's attributes."""
+    value = attributes[field.name]
+    if isinstance(field.dataType, T.StringType):
+        return F.coalesce(value, without_backslashes(attributes[field.name + ESCAPED]))
+    return _parse(value, field.dataType)
+
+
 def _attributes(fields: list[T.StructField], getter) -> Column:
     return F.concat(*[xml_attribute(f.name, _format(getter(f.name), f.dataType)) for f in fields])
 
@@ -72,15 +79,15 @@ def read_xml_records(spark: SparkSession, path: str, schema: T.StructType, tag:
     head = F.concat(F.col("__head"), F.lit("/>"))
     children = F.regexp_extract_all(F.col("__body"), F.lit(r"<" + child_tag + r"[^<>]*/>"), 0)
     rebuilt_body = F.array_join(children, "")
-    child_ok = F.forall(children, lambda c: is_well_formed_element(c, child_tag, controls=True))
-    ok = is_well_formed_element(head, tag, controls=True) & (rebuilt_body == F.col("__body")) & child_ok
+    child_ok = F.forall(children, lambda c: is_well_formed_element(c, child_tag))
+    ok = is_well_formed_element(head, tag) & (rebuilt_body == F.col("__body")) & child_ok
     attrs = attribute_map(head)
 
     def child_struct(c: Column) -> Column:
         m = attribute_map(c)
-        return F.struct(*[_parse(m[f.name], f.dataType).alias(f.name) for f in child_fields])
+        return F.struct(*[_value(m, f).alias(f.name) for f in child_fields])
 
     return parsed.where(ok).select(
-        *[_parse(attrs[f.name], f.dataType).alias(f.name) for f in scalars],
+        *[_value(attrs, f).alias(f.name) for f in scalars],
         F.transform(children, child_struct).cast(lst.dataType).alias(lst.name),
     ).select(*schema.fieldNames())

@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import os
 import re
 import xml.etree.ElementTree as ET
@@ -99,6 +100,7 @@ def test_xml_records_round_trip_tricky_values(spark):
     schema = "id bigint, post_type_id int, title string, comments array<struct<id:bigint,user_id:bigint,score:int,creation_date:timestamp_ntz,text:string>>"
     when = dt.datetime(2012, 5, 1, 9, 0, 0, 123000)
     rows = [
+        (4, 1, "NUL \0, \ufffe and a \\\\u0001 that is text", []),
         (1, 1, ' a\t"b" <c> & d\r\n ', [(10, None, 3, when, "x\u0001y &amp; 😀 é"), (11, 7, None, None, "")]),
         (2, None, None, []),
         (3, 2, "", [(12, 5, -1, when, "  edge  ")]),
@@ -108,6 +110,8 @@ def test_xml_records_round_trip_tricky_values(spark):
     X.write_xml_records(df, "post", "comment", path)
     back = X.read_xml_records(spark, path, df.schema, "post", "comment")
     assert sorted(back.collect()) == sorted(df.collect())
+    for line in spark.read.text(path).collect():
+        ET.fromstring(line.value)
 
 
 def test_post_hierarchy_round_trip_on_odd_tables(spark):
@@ -186,7 +190,7 @@ def test_character_references_in_dump_lines(spark):
     from tableworks.functions.xml import attribute_map, is_well_formed_element
 
     good = {"&#x0000000041;&#0065;": "AA", "&#x10FFFF;": "\U0010ffff", "&#xA;b": "\nb", "&amp;#0;": "&#0;"}
-    bad = ["&#x110000;", "&#99999999999999999999999;", "&#0;", "&#xD800;", "&#xFFFF;", "&#11;", "&x;", "&"]
+    bad = ["a\x01b", "a\x0bb", "a\ufffeb", "&#x110000;", "&#99999999999999999999999;", "&#0;", "&#xD800;", "&#xFFFF;", "&#11;", "&x;", "&"]
     lines = [f'<row A="{v}" />' for v in [*good, *bad]] + ['<row A="1"></row>', '<row É="1"/>', '<row A="1"></row><row/>', '<row A="<"/>']
     df = spark.createDataFrame(list(enumerate(lines)), "n int, line string").withColumn("ok", is_well_formed_element(F.col("line")))
     got = {r.n: r for r in df.withColumn("attrs", F.when(F.col("ok"), attribute_map(F.col("line")))).collect()}
@@ -217,3 +221,30 @@ def test_anonymized_dump_keeps_values_as_written(spark):
     ]
     for line in orders[0]:
         ET.fromstring(line)
+
+
+def test_dump_files_of_all_kinds(spark, tmp_path):
+    """Compression, line ends and the split into files make no difference. All records are made up."""
+    from tableworks.plans import inout
+
+    lines = {
+        "Users.xml": ['<row Id="1" Reputation="5" LastAccessDate="2012-01-01T00:00:00.000" />', '<row Id="1" Reputation="9" LastAccessDate="2013-01-01T00:00:00.000" />', '<row Id="2" Reputation="7" />', "<row Id=3 />"],
+        "Posts.xml": ['<row Id="10" OwnerUserId="1" CreationDate="2012-05-01T00:00:00.000" />', '<row Id="11" OwnerUserId="4" CreationDate="2012-13-01T00:00:00.000" />', '<row Id="12" />'],
+        "Comments.xml": ['<row Id="20" UserId="1" CreationDate="2012-04-01T00:00:00.000" />', '<row Id="20" UserId="1" CreationDate="2012-04-01T00:00:00.000" />', '<row UserId="1" />'],
+    }
+    day = lambda m: dt.datetime(2012, m, 1)
+    expected = [(1, 9, 1, 2, day(4), day(5)), (2, 7, 0, 0, None, None), (4, None, 1, 0, None, None)]
+    whole = lambda name: ['<?xml version="1.0"?>', f"<{name[:-4].lower()}>", *lines[name], "", f"</{name[:-4].lower()}>"]
+    layouts = {"plain": ("\n", open, "", 1), "gzip": ("\r\n", gzip.open, ".gz", 1), "split": ("\r", open, "", 2)}
+    for layout, (end, opener, suffix, parts) in layouts.items():
+        for name in lines:
+            for part in range(parts):
+                folder = tmp_path / layout / "dumps" / str(part)
+                folder.mkdir(parents=True, exist_ok=True)
+                with opener(folder / (name + suffix), "wb") as file:
+                    file.write(end.join(whole(name)[part::parts]).encode())
+        out = new_output_dir(spark, "test_dump_files")
+        got = inout.dump_files_user_activity(spark, str(tmp_path / layout), out)
+        assert sorted(tuple(r) for r in got.collect()) == expected
+        quarantine = [(os.path.basename(r.source_file), r.line) for r in spark.read.parquet(f"{out}/quarantine").collect()]
+        assert sorted(quarantine) == [("Comments.xml" + suffix, '<row UserId="1" />'), ("Users.xml" + suffix, "<row Id=3 />")]

@@ -1,11 +1,14 @@
 """Community jobs: the best answerers of each tag, how long sign-up cohorts stay
-active, and references between records that lead nowhere."""
+active, references between records that lead nowhere, influence among users, and search."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tableworks.operators import graph as G
+from tableworks.operators import search as SE
+from tableworks.session import new_output_dir
 from tableworks.sources.schemas import read_table
 
 ANSWERERS_PER_TAG = 10
@@ -82,6 +85,38 @@ def broken_reference_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return broken_references(spark, base_dir).groupBy("source_table", "field", "problem").agg(F.count("*").alias("failures"))
 
 
+def user_influence_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users by their influence in the network of who answers and comments on whom.
+
+    A comment links its author to the post's owner, an answer the asker to the answerer.
+    """
+    posts = _once_per_id(spark, base_dir, "posts", "parent_id", "owner_user_id")
+    owners = posts.select(F.col("id").alias("about"), F.col("owner_user_id").alias("owner")).where("owner IS NOT NULL")
+    comments = _once_per_id(spark, base_dir, "comments", "post_id", "user_id").select(F.col("post_id").alias("about"), F.col("user_id").alias("author"), F.lit(True).alias("comment"))
+    answers = posts.select(F.col("parent_id").alias("about"), F.col("owner_user_id").alias("author"), F.lit(False).alias("comment"))
+    # Counted per post and author first, so a post with very many comments costs no more than it has authors.
+    written = comments.unionByName(answers).where("author IS NOT NULL AND about IS NOT NULL").groupBy("about", "author", "comment").agg(F.count("*").alias("n"))
+    links = written.join(owners, "about").where("author != owner")
+    source, target = (F.when(F.col("comment"), x).otherwise(y) for x, y in ((F.col("author"), F.col("owner")), (F.col("owner"), F.col("author"))))
+    return G.influence(links.groupBy(source.alias("a"), target.alias("b")).agg(F.sum("n").alias("weight"))).withColumnRenamed("node", "user_id")
+
+
+def post_search(spark: SparkSession, base_dir: str, words: str = "headset bearing squeak", top: int = 20, index: str | None = None) -> DataFrame:
+    """The posts that match the search words best: ``rank, post_id, score``.
+
+    ``index`` is the folder of an index that an earlier call of ``build_post_index`` wrote; without one, it is built first.
+    """
+    return SE.search(spark, index or build_post_index(spark, base_dir), words, top).withColumnRenamed("doc_id", "post_id")
+
+
+def build_post_index(spark: SparkSession, base_dir: str) -> str:
+    """Index the words of all titles and bodies; returns the index's folder."""
+    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
+    path = new_output_dir(spark, "post_index")
+    SE.write_index(_once_per_id(spark, base_dir, "posts", "title", "body").select(F.col("id").alias("doc_id"), SE.markup_to_spaces(text).alias("text")), path)
+    return path
+
+
 # --- SQL stating each result, for DuckDB over the same tables -----------------
 
 TAG_TOP_ANSWERERS_SQL = """

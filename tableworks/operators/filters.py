@@ -39,6 +39,21 @@ def random_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.where(F.shiftrightunsigned(row_hash(df, seed), 11) < fraction * 2**53)
 
 
+def sample_each_group(df: DataFrame, key: str, group: str, size: int, seed: int, total: str = "group_size") -> DataFrame:
+    """``size`` random rows of each ``group``, or all of a smaller one, with the group's number of rows as ``total``.
+
+    ``key`` identifies a row. The rows with the smallest seeded hashes are drawn: the same
+    ones for the same seed, whatever the order. Each task keeps ``size`` rows of a group at
+    most before the shuffle, so a very large group costs no more than others. Null is a group.
+    """
+    if size < 0:
+        raise ValueError(f"the sample size must not be negative, got {size}")
+    sizes = df.groupBy(F.col(group).alias("__group")).agg(F.count("*").alias(total))
+    drawn = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), key), key)
+    sample = df.withColumn("__nth", F.row_number().over(drawn)).where(F.col("__nth") <= size).drop("__nth")
+    return sample.join(sizes, F.col(group).eqNullSafe(F.col("__group"))).drop("__group")
+
+
 def key_by(df: DataFrame, column: str, key: str = "key") -> DataFrame:
     """Put ``column``'s value as text in front of each row; rows without a key are dropped."""
     if column not in df.columns:

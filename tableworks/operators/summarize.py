@@ -216,3 +216,21 @@ def per_key_totals(df: DataFrame, key: str) -> DataFrame:
 def global_average(df: DataFrame, value: str | Column, name: str) -> DataFrame:
     """Mean of a column over all rows, skipping nulls and values that are not numbers."""
     return df.agg(F.avg(col_of(value).try_cast("double")).alias(name))
+
+
+def daily_sketches(df: DataFrame, value: str, time: str, stored: DataFrame | None = None, precision: int = 14) -> DataFrame:
+    """One sketch of the distinct non-null values of each day, as ``day, sketch``.
+
+    A sketch takes ``2 ** precision`` bytes at most. ``stored`` sketches of earlier loads are
+    merged in, so a day may arrive in parts.
+    """
+    new = df.where(F.col(value).isNotNull() & F.col(time).isNotNull()).groupBy(F.to_date(time).alias("day")).agg(F.hll_sketch_agg(value, precision).alias("sketch"))
+    return new if stored is None else stored.select("day", "sketch").unionByName(new).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def distinct_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct values in each of the ``ranges(first_day, last_day)``, both days included, as ``estimate``."""
+    asked = ranges.select("first_day", "last_day").distinct()
+    inside = F.col("day").between(F.col("first_day"), F.col("last_day"))
+    merged = sketches.join(F.broadcast(asked), inside).groupBy("first_day", "last_day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("estimate"))
+    return asked.join(merged, ["first_day", "last_day"], "left").fillna(0.0, ["estimate"])

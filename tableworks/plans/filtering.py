@@ -86,6 +86,11 @@ def valid_high_reputation_users(spark: SparkSession, base_dir: str, threshold: i
     )
 
 
+def stratified_comment_sample(spark: SparkSession, base_dir: str, group: str = "user_id", size: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The same number of random comments from every group, with the size of its group."""
+    return FL.sample_each_group(read_table(spark, base_dir, "comments").dropDuplicates(["id"]), "id", group, size, seed)
+
+
 # --- SQL stating each result, for DuckDB over the same tables -----------------
 
 TOP_TEN_USERS_BY_REPUTATION_SQL = """

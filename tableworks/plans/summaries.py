@@ -3,12 +3,18 @@ per-hour length statistics, link indexes, state counts and simple totals."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators import summarize as S
+from tableworks.session import new_output_dir
 from tableworks.sources.schemas import read_table
 
+# Ranges of days, both included, that commenters are counted in unless others are given.
+COMMENTER_RANGES = [("2010-01-01", "2010-12-31"), ("2012-03-15", "2012-03-15"), ("2011-11-20", "2014-02-10"), ("2009-01-01", "2009-01-31")]
+
 
 def comments_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "comments")
@@ -96,6 +102,20 @@ def average_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.global_average(read_table(spark, base_dir, "users"), "reputation", "mean_reputation")
 
 
+def distinct_commenters_by_range(spark: SparkSession, base_dir: str, ranges: Sequence[tuple[str, str]] = COMMENTER_RANGES, target: str | None = None, stored: str | None = None) -> DataFrame:
+    """Estimated numbers of different people who commented in each range of days.
+
+    One small sketch for each day is written to the new folder ``target``, and the ranges are
+    answered from these. ``stored`` is the folder of an earlier load, whose days are kept.
+    """
+    schema = "day date, sketch binary"
+    earlier = None if stored is None else spark.read.schema(schema).parquet(stored)
+    target = target or new_output_dir(spark, "daily_commenters")
+    S.daily_sketches(read_table(spark, base_dir, "comments"), "user_id", "creation_date", earlier).write.parquet(target)
+    asked = spark.createDataFrame(list(ranges), "first_day string, last_day string").select(F.to_date("first_day").alias("first_day"), F.to_date("last_day").alias("last_day"))
+    return S.distinct_in_ranges(spark.read.schema(schema).parquet(target), asked).withColumnRenamed("estimate", "commenters")
+
+
 # --- SQL stating each result, for DuckDB over the same tables -----------------
 
 _DECODED_LOWER_TEXT = (

@@ -40,8 +40,15 @@ def _value(attributes: Column, field: T.StructField) -> Column:
     return _parse(value, field.dataType)
 
 
+def _attribute(c: Column, field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.StringType):
+        return xml_attribute(field.name, c)
+    # Numbers and times hold nothing to escape.
+    return F.coalesce(F.concat(F.lit(f' {field.name}="'), _format(c, field.dataType), F.lit('"')), F.lit(""))
+
+
 def _attributes(fields: list[T.StructField], getter) -> Column:
-    return F.concat(*[xml_attribute(f.name, _format(getter(f.name), f.dataType)) for f in fields])
+    return F.concat(*[_attribute(getter(f.name), f) for f in fields])
 
 
 def to_xml_line(schema: T.StructType, tag: str, child_tag: str) -> Column:
@@ -83,11 +90,11 @@ def read_xml_records(spark: SparkSession, path: str, schema: T.StructType, tag:
     ok = is_well_formed_element(head, tag) & (rebuilt_body == F.col("__body")) & child_ok
     attrs = attribute_map(head)
 
-    def child_struct(c: Column) -> Column:
-        m = attribute_map(c)
+    # The attributes are parsed in a step of their own, as each field would parse them anew otherwise.
+    def child_struct(m: Column) -> Column:
         return F.struct(*[_value(m, f).alias(f.name) for f in child_fields])
 
     return parsed.where(ok).select(
         *[_value(attrs, f).alias(f.name) for f in scalars],
-        F.transform(children, child_struct).cast(lst.dataType).alias(lst.name),
+        F.transform(F.transform(children, attribute_map), child_struct).cast(lst.dataType).alias(lst.name),
     ).select(*schema.fieldNames())

@@ -43,6 +43,10 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, list[str]]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Counts over the open elements, so that deep pages need no walk through them.
+        self.names: Counter[str] = Counter()
+        self.tags: Counter[str] = Counter()
+        self.since_section: list[Counter[str]] = [Counter()]  # tags opened since each open section
         self.unseen = ""
         self.inside: Counter[str] = Counter()  # open elements in the unseen one
         self.inline: Counter[str] = Counter()
@@ -50,6 +54,28 @@ class BlockParser(HTMLParser):
         self.linked = 0
         self.in_link = False
 
+    def enter(self, tag: str, names: tuple[str, ...]) -> None:
+        self.open.append((tag, names))
+        self.names.update(names)
+        self.tags[tag] += 1
+        if tag in SECTIONS:
+            self.since_section.append(Counter())
+        else:
+            self.since_section[-1][tag] += 1
+
+    def leave(self) -> str:
+        tag, names = self.open.pop()
+        for name in names:
+            self.names[name] -= 1
+            if not self.names[name]:
+                del self.names[name]
+        self.tags[tag] -= 1
+        if tag in SECTIONS:
+            self.since_section.pop()
+        else:
+            self.since_section[-1][tag] -= 1
+        return tag
+
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -57,7 +83,7 @@ class BlockParser(HTMLParser):
         self.parts, self.linked = [], 0
 
     def features(self, text: str) -> list[str]:
-        names = {name for _, own in self.open for name in own}
+        names = set(self.names)
         n = len(text)
         names.add("in:" + self.open[-1][0] if self.open else "in:")
         names.add(f"size:{min(n, 1000).bit_length()}")
@@ -94,14 +120,14 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         if self.open and self.open[-1][0] in ENDS.get(tag, ()):
-            self.open.pop()
+            self.leave()
         names = ["tag:" + tag]
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 names += ["name:" + w for w in re.findall("[a-z]+", value.lower())]
             elif key == "hidden" or key == "style" and value and "none" in value:
                 names.append("hidden")
-        self.open.append((tag, tuple(names)))
+        self.enter(tag, tuple(names))
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -111,7 +137,7 @@ class BlockParser(HTMLParser):
             if tag == self.unseen:
                 self.unseen = ""
                 return
-            encloses = self.inline[tag] or any(name == tag for name, _ in self.open)
+            encloses = self.inline[tag] or self.tags[tag]
             if self.unseen in SEALED or not encloses:
                 return
             self.unseen = ""
@@ -121,12 +147,10 @@ class BlockParser(HTMLParser):
             return
         self.flush()
         self.in_link = False
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if self.open[i][0] in SECTIONS and tag not in SECTIONS:
-                return
+        # Only the end of a section closes other sections.
+        if (self.tags if tag in SECTIONS else self.since_section[-1])[tag]:
+            while self.leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:

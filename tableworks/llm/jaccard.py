@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableworks.llm.components import connected_components
 from tableworks.llm.passages import run_hashes, word_hashes
+from tableworks.operators.graph import connected_components
 from tableworks.session import new_output_dir
 
 # Prefix shingles that more sets have are compared in blocks, which hold about so many shingles.

@@ -160,14 +160,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         within = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"]) & ((b["rank"] < a["rank"]) | ((b["rank"] == a["rank"]) & longer(b, a)))
         return let(F.array_distinct(found), lambda all_found: F.sort_array(F.filter(all_found, lambda a: ~F.exists(all_found, lambda b: within(a, b)))))
 
-    # A license is named by one of these words, whatever its rule.
-    hint = r"(?i)licen[cs]e|gpl|cc.{1,3}by|cc0|creative|public domain|copyright|permi|bsd|cddl|cecill|eupl|gfdl|mpl|odbl|wtfpl|asl|warranty"
+    # A license is named by one of these words, whatever its rule; anything but words may stand between two of them.
+    hint = r"(?i)licen[cs]e|gpl|cc[-]by|cc0|creative|public[-]domain|copyright|permi|bsd|cddl|cecill|eupl|gfdl|mpl|odbl|wtfpl|asl|warranty".replace("[-]", NON_WORD_ANY_CASE)
     text = F.coalesce(F.col("text"), F.lit(""))
     spaced = F.concat(F.lit(" "), F.regexp_replace(ascii_lower(text), NON_WORD, " "), F.lit(" "))
     spaced = F.regexp_replace(spaced, "^  +|  +$", " ")
     both = let(spaced, lambda w: F.struct(phrase_places(w).alias("phrases"), detected(w).alias("detections")))
-    # Separators may stand between the words of a phrase, so the hint looks at single words.
-    scanned = docs.select("doc_id", F.size(split_words(text, NON_WORD_ANY_CASE)).cast("long").alias("n_words"), F.when(text.rlike(hint) | text.rlike(r"(?i)\bcc\b"), both).alias("found"))
+    scanned = docs.select("doc_id", F.size(split_words(text, NON_WORD_ANY_CASE)).cast("long").alias("n_words"), F.when(text.rlike(hint), both).alias("found"))
     return scanned.select(
         "doc_id", "n_words",
         F.coalesce("found.phrases", F.array().cast("array<struct<start:int,end:int,label:string>>")).alias("phrases"),

@@ -29,6 +29,8 @@ CHI2_MEDIAN = 3.357
 # Standard deviation that each feature has at least, on its transformed scale. Most documents repeat
 # nothing, so the closest ones show no spread there; a quoted or repeated line is still ordinary.
 SPREAD = (0.05, 0.04, 0.15, 0.15)
+# Up to so many languages and sources, their estimates are sent to every task (some 20 numbers each).
+MAX_SENT_PARTS = 100_000
 
 
 def keys() -> dict[str, Column]:
@@ -82,13 +84,18 @@ def squared_distance(x: list[Column], mean: list[Column], cov: dict[tuple[int, i
     return total
 
 
-def measured(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with what ``groups`` has for their ``part``; a large part meets in one task only if there are too many parts to send to all tasks."""
+    return rows.join(F.broadcast(groups) if few else groups, "part")
+
+
+def measured(vectors: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
     """``vectors`` with each row's squared distance from its group's centre."""
     distance = squared_distance([F.col(f) for f in FEATURES], [F.col(f"mean{i}") for i in DIMS], {p: F.col("cov%d%d" % p) for p in PAIRS})
-    return vectors.join(estimates, "part").withColumn("distance", distance)
+    return attach(vectors, estimates, few).withColumn("distance", distance)
 
 
-def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: int) -> DataFrame:
+def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: int, few: bool) -> DataFrame:
     """Centre and covariance of the tightest ``share`` of each ``part``, one row for each part.
 
     ``SPREAD`` is added to the variances, and covariances of few rows count for less (by
@@ -97,10 +104,10 @@ def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: i
     middle = vectors.groupBy("part").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"mean{i}") for i, f in enumerate(FEATURES)])
     estimates = middle.select("*", *[F.lit(SPREAD[i] ** 2 if i == j else 0.0).alias(f"cov{i}{j}") for i, j in PAIRS]).checkpoint()
     for _ in range(steps):
-        rows = measured(vectors, estimates).select("part", *FEATURES, "distance")
+        rows = measured(vectors, estimates, few).select("part", *FEATURES, "distance")
         limits = rows.groupBy("part").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
         sums = (
-            rows.join(limits, "part")
+            attach(rows, limits, few)
             .where(F.col("distance") <= F.col("limit"))
             .groupBy("part")
             .agg(F.count("*").alias("n"), *[F.avg(f).alias(f"mean{i}") for i, f in enumerate(FEATURES)], *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS])
@@ -108,7 +115,7 @@ def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: i
         blend = lambda i, j: F.col("n") * F.col(f"c{i}{j}") / (F.col("n") + prior_rows) + (SPREAD[i] ** 2 if i == j else 0.0)
         estimates = sums.select("part", *[f"mean{i}" for i in DIMS], *[blend(i, j).alias(f"cov{i}{j}") for i, j in PAIRS]).checkpoint()
     # The closest share has less spread than the whole: scale by the median distance, never below one.
-    scale = measured(vectors, estimates).groupBy("part").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = measured(vectors, estimates, few).groupBy("part").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     return estimates.join(scale, "part")
 
 
@@ -138,11 +145,11 @@ def judge_quality(docs: DataFrame, limit: float = 25.0, share: float = 0.75, ste
         .checkpoint()
     )
     # Shares are taken over somewhat more than the text, or else short texts scatter more than long ones.
-    usual = stats.where(~F.col("base_failed")).groupBy("part").agg((F.sum("word_chars") / F.sum("n_words")).alias("usual"))
+    usual = stats.where(~F.col("base_failed")).groupBy("part").agg((F.sum("word_chars") / F.sum("n_words")).alias("usual")).checkpoint()
+    few = usual.count() <= MAX_SENT_PARTS
     share_of = lambda part, whole, more: F.sqrt(F.col(part) / (F.col(whole) + more))
     vectors = (
-        stats.where(~F.col("base_failed"))
-        .join(usual, "part")
+        attach(stats.where(~F.col("base_failed")), usual, few)
         .withColumns(
             {
                 "word_length": F.log((F.col("word_chars") + 50 * F.col("usual")) / (F.col("n_words") + 50)),
@@ -153,7 +160,7 @@ def judge_quality(docs: DataFrame, limit: float = 25.0, share: float = 0.75, ste
         )
         .drop("usual")
     )
-    distances = measured(vectors, robust_estimates(vectors, share, steps, prior_rows))
+    distances = measured(vectors, robust_estimates(vectors, share, steps, prior_rows, few), few)
     judged = distances.select(*stats.columns, *FEATURES, (F.col("distance") / F.col("scale")).alias("distance"))
     failed = stats.where("base_failed").select("*", *[F.lit(None).cast("double").alias(f) for f in (*FEATURES, "distance")])
     return judged.unionByName(failed).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))

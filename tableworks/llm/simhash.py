@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableworks.llm.components import connected_components
+from tableworks.operators.graph import connected_components
 from tableworks.session import shared_dir
 
 BITS = 64

@@ -24,7 +24,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.llm.columns import BLANKS, let, split_words
@@ -33,11 +33,11 @@ from tableworks.session import new_output_dir
 GRAM = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-# Longer passages are cut into pieces of so many windows.
-PIECE = 10_000
 # Passage words that one automaton holds, and documents that one task streams through it.
 SHARD_WORDS = 500_000
 SHARD_DOCS = 5_000
+# Words that one automaton takes at most; there are only 1.1 million characters to stand for them.
+MAX_WORDS = 1_000_000
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -107,23 +107,20 @@ def candidate_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def passages(owners: DataFrame, window: int) -> DataFrame:
-    """Passages of ``owners(number, doc_id, text, starts)``: maximal runs of owned windows, as ``(number, piece, doc_id, text, n)``.
-
-    A run goes on in the next piece at each multiple of ``PIECE``; every window is whole in the piece of its start.
-    """
+    """Passages of ``owners(number, doc_id, text, starts)``: maximal runs of owned windows, as ``(number, doc_id, text, n)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for number, doc_id, text, starts in zip(*(batch.column(c).to_pylist() for c in ("number", "doc_id", "text", "starts"))):
                 words, starts = text.encode("utf-8", "surrogatepass").split(), np.sort(np.array(starts))
-                for part in np.split(starts, np.flatnonzero((np.diff(starts) > 1) | (np.diff(starts // PIECE) > 0)) + 1):
+                for part in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
                     found = words[part[0] : part[-1] + window]
-                    rows.append((number, int(part[0]) // PIECE, doc_id, b" ".join(found).decode("utf-8", "surrogatepass"), len(found)))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], ["number", "piece", "doc_id", "text", "n"])
+                    rows.append((number, doc_id, b" ".join(found).decode("utf-8", "surrogatepass"), len(found)))
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds)], ["number", "doc_id", "text", "n"])
 
-    return owners.select("number", "doc_id", "text", "starts").mapInArrow(run, "number long, piece long, doc_id long, text string, n long")
+    return owners.select("number", "doc_id", "text", "starts").mapInArrow(run, "number long, doc_id long, text string, n long")
 
 
 class PassageFinder:
@@ -181,10 +178,28 @@ class PassageFinder:
         return merged
 
 
+def finders(found: list[tuple[int, str]], window: int, max_words: int = MAX_WORDS) -> list[PassageFinder]:
+    """Finders for all passages ``(doc_id, text)``, each of up to ``max_words`` words; mostly one.
+
+    Longer passages are cut into pieces that overlap by all but one word of a window, so every window is whole in one.
+    """
+    batches, room = [[]], max_words
+    for doc_id, text in found:
+        words = text.split(" ")
+        for start in range(0, max(1, len(words) - window + 1), max_words - window + 1):
+            piece = words[start : start + max_words]
+            if len(piece) > room:
+                batches.append([])
+                room = max_words
+            batches[-1].append((doc_id, text if len(piece) == len(words) else " ".join(piece)))
+            room -= len(piece)
+    return [PassageFinder(batch, window) for batch in batches]
+
+
 def locate(found: DataFrame, routed: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Repeated ranges ``(number, ranges)`` of the documents ``routed(number, owner, piece)`` to passages."""
+    """Repeated ranges ``(number, ranges)`` of the documents ``routed(number, owner)`` to owners of passages."""
     shards = max(1, -(-(found.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS))
-    shard_of = lambda number: F.pmod(F.xxhash64(number, "piece"), F.lit(shards))
+    shard_of = lambda number: F.pmod(F.xxhash64(number), F.lit(shards))
     streams = routed.select("number", shard_of("owner").alias("shard")).distinct()
     tasks = streams.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_DOCS).alias("tasks"))
     learned = found.withColumn("shard", shard_of("number")).join(tasks, "shard").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
@@ -192,18 +207,18 @@ def locate(found: DataFrame, routed: DataFrame, texts: DataFrame, window: int) -
     columns = lambda df, kind: df.select("shard", F.col("task").cast("long").alias("task"), F.lit(kind).alias("kind"), "number", "doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, learning, finder = None, [], None
+        group, learning, learned = None, [], None
         for batch in batches:
             numbers, ranges = [], []
             for shard, task, kind, number, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if group != (shard, task):
-                    group, learning, finder = (shard, task), [], None
+                    group, learning, learned = (shard, task), [], None
                 if kind == 0:
                     learning.append((doc_id, text))
                     continue
-                finder = finder or PassageFinder(learning, window)
+                learned = learned or finders(learning, window)
                 numbers.append(number)
-                ranges.append([{"low": low, "high": high} for low, high in finder.repeats(doc_id, text)])
+                ranges.append([{"low": low, "high": high} for finder in learned for low, high in finder.repeats(doc_id, text)])
             kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
             yield pa.record_batch([pa.array(numbers, pa.int64()), pa.array(ranges, kind)], ["number", "ranges"])
 
@@ -211,17 +226,6 @@ def locate(found: DataFrame, routed: DataFrame, texts: DataFrame, window: int) -
     return both.mapInArrow(run, "number long, ranges array<struct<low:int,high:int>>")
 
 
-def merged(ranges: Column) -> Column:
-    """Ranges ``(low, high)`` in order, those that touch or overlap as one."""
-
-    def add(done: Column, x: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(last["low"].alias("low"), F.greatest(last["high"], x["high"]).alias("high"))))
-        return F.when(F.coalesce(last["high"] >= x["low"], F.lit(False)), longer).otherwise(F.concat(done, F.array(x)))
-
-    return F.aggregate(F.array_sort(ranges), F.array().cast("array<struct<low:int,high:int>>"), add)
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove from ``docs(doc_id, text)`` every word in a window that a smaller ``doc_id`` also has.
 
@@ -256,8 +260,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     starts = owned.groupBy(F.col("first.number").alias("number")).agg(F.collect_list("first.at").alias("starts"))
     found = written(passages(suspects.join(starts, "number"), window))
-    routed = windows.join(owned, "hash").where("doc_id > first.doc_id").select("number", F.col("first.number").alias("owner"), F.floor(F.col("first.at") / PIECE).alias("piece")).distinct()
-    ranges = locate(found, routed, suspects.select("number", "doc_id", "text"), window).groupBy("number").agg(merged(F.flatten(F.collect_list("ranges"))).alias("ranges"))
+    routed = windows.join(owned, "hash").where("doc_id > first.doc_id").select("number", F.col("first.number").alias("owner")).distinct()
+    ranges = locate(found, routed, suspects.select("number", "doc_id", "text"), window).groupBy("number").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     cuts = kept.drop("marks").join(ranges, "number", "left").drop("number")
 
     whole = F.col("doc_id") > F.col("first_id")

@@ -12,8 +12,8 @@ Templates that recur are boilerplate if they stand in different surroundings. Li
 boilerplate stand together, so once the outer lines of a block are known, the inner ones
 are judged by what lies beyond these.
 
-Every step is a grouped count, so a leaf that holds a third of all lines is still
-counted by all tasks.
+Every step is a grouped count, and what is known of a leaf or template goes to where its
+lines are, so one that holds a third of all lines is still shared by all tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableworks.llm.columns import let
+from tableworks.llm.groups import attach, is_small
 from tableworks.session import shared_dir
 
 FIELD = "<*>"
@@ -84,8 +85,8 @@ def boilerplate(held: DataFrame, copied_share: float) -> DataFrame:
     line = Window.partitionBy("text_key", "place")
     held, found = held.withColumn("found", F.lit(False)), 0
     while True:
-        hit = in_different_places(held, copied_share).withColumn("hit", F.lit(True))
-        held = held.join(hit, "template", "left").withColumn("found", F.col("found") | F.max(F.coalesce("hit", F.lit(False))).over(line)).drop("hit")
+        hit = in_different_places(held, copied_share).withColumn("hit", F.lit(True)).checkpoint()
+        held = attach(held, hit, "template", "text_key", is_small(hit), "left").withColumn("found", F.col("found") | F.max(F.coalesce("hit", F.lit(False))).over(line)).drop("hit")
         # A line next to a found one takes over that line's neighbour.
         for side, order in (("above", F.col("place")), ("below", -F.col("place"))):
             ordered = text.orderBy(order)
@@ -125,8 +126,8 @@ def drop_recurring_lines(
             F.when(i > 0, F.get(openings, i - 1)).alias("above"), F.get(openings, i + 1).alias("below"))),
     ))
     lines = texts.where("text IS NOT NULL").select("text_key", F.inline(with_neighbours))
-    crowded = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where((F.col("n") >= min_docs) & (F.col("a") < F.col("b")))
-    candidates = lines.join(crowded.select("leaf"), "leaf").dropDuplicates(["text_key", "line"]).withColumn("words", F.split(masked(F.col("words")), " ")).checkpoint()
+    crowded = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("text_key").alias("a"), F.max("text_key").alias("b")).where((F.col("n") >= min_docs) & (F.col("a") < F.col("b"))).select("leaf").checkpoint()
+    candidates = attach(lines, crowded, "leaf", "text_key", is_small(crowded)).dropDuplicates(["text_key", "line"]).withColumn("words", F.split(masked(F.col("words")), " ")).checkpoint()
 
     # Words that enough texts have at one position of a leaf.
     words = candidates.select("text_key", "leaf", F.posexplode("words").alias("at", "word"))
@@ -137,16 +138,17 @@ def drop_recurring_lines(
         .where(F.col("n") >= min_docs)
         .groupBy("leaf")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "at", "word"), "n"))).alias("fixed"))
+        .checkpoint()
     )
     short = F.size(F.array_remove("words", "")) < min_words
     least = F.when(short, F.size("words")).otherwise(F.ceil(fixed_share * F.size("words")))
     placed = (
-        candidates.join(fixed, "leaf")
+        attach(candidates, fixed, "leaf", "text_key", is_small(fixed, F.size("fixed")))
         .select("text_key", "line", "place", "above", "below", F.when(short, min_docs_short).otherwise(min_docs).alias("needed"), F.explode(templates(least)).alias("template"))
         .checkpoint()
     )
-    recurring = placed.groupBy("template", "text_key").agg(F.first("needed").alias("needed")).groupBy("template").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n >= needed")
-    found = boilerplate(placed.join(recurring.select("template"), "template"), copied_share)
+    recurring = placed.groupBy("template", "text_key").agg(F.first("needed").alias("needed")).groupBy("template").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n >= needed").select("template").checkpoint()
+    found = boilerplate(attach(placed, recurring, "template", "text_key", is_small(recurring)), copied_share)
     dropped = found.groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
 
     plain = docs.drop("n_lines", "n_dropped")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.llm.columns import BLANKS, let, split_words, upto, word_grams
+from tableworks.llm.groups import attach, is_small
 from tableworks.session import shared_dir
 
 WINDOW = 5
@@ -29,8 +30,6 @@ CHI2_MEDIAN = 3.357
 # Standard deviation that each feature has at least, on its transformed scale. Most documents repeat
 # nothing, so the closest ones show no spread there; a quoted or repeated line is still ordinary.
 SPREAD = (0.05, 0.04, 0.15, 0.15)
-# Up to so many languages and sources, their estimates are sent to every task (some 20 numbers each).
-MAX_SENT_PARTS = 100_000
 
 
 def keys() -> dict[str, Column]:
@@ -84,15 +83,10 @@ def squared_distance(x: list[Column], mean: list[Column], cov: dict[tuple[int, i
     return total
 
 
-def attach(rows: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
-    """``rows`` with what ``groups`` has for their ``part``; a large part meets in one task only if there are too many parts to send to all tasks."""
-    return rows.join(F.broadcast(groups) if few else groups, "part")
-
-
 def measured(vectors: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
     """``vectors`` with each row's squared distance from its group's centre."""
     distance = squared_distance([F.col(f) for f in FEATURES], [F.col(f"mean{i}") for i in DIMS], {p: F.col("cov%d%d" % p) for p in PAIRS})
-    return attach(vectors, estimates, few).withColumn("distance", distance)
+    return attach(vectors, estimates, "part", "doc_id", few).withColumn("distance", distance)
 
 
 def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: int, few: bool) -> DataFrame:
@@ -104,10 +98,10 @@ def robust_estimates(vectors: DataFrame, share: float, steps: int, prior_rows: i
     middle = vectors.groupBy("part").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"mean{i}") for i, f in enumerate(FEATURES)])
     estimates = middle.select("*", *[F.lit(SPREAD[i] ** 2 if i == j else 0.0).alias(f"cov{i}{j}") for i, j in PAIRS]).checkpoint()
     for _ in range(steps):
-        rows = measured(vectors, estimates, few).select("part", *FEATURES, "distance")
+        rows = measured(vectors, estimates, few).select("doc_id", "part", *FEATURES, "distance")
         limits = rows.groupBy("part").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
         sums = (
-            attach(rows, limits, few)
+            attach(rows, limits, "part", "doc_id", few)
             .where(F.col("distance") <= F.col("limit"))
             .groupBy("part")
             .agg(F.count("*").alias("n"), *[F.avg(f).alias(f"mean{i}") for i, f in enumerate(FEATURES)], *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS])
@@ -146,10 +140,10 @@ def judge_quality(docs: DataFrame, limit: float = 25.0, share: float = 0.75, ste
     )
     # Shares are taken over somewhat more than the text, or else short texts scatter more than long ones.
     usual = stats.where(~F.col("base_failed")).groupBy("part").agg((F.sum("word_chars") / F.sum("n_words")).alias("usual")).checkpoint()
-    few = usual.count() <= MAX_SENT_PARTS
+    few = is_small(usual, F.lit(2 * len(PAIRS)))
     share_of = lambda part, whole, more: F.sqrt(F.col(part) / (F.col(whole) + more))
     vectors = (
-        attach(stats.where(~F.col("base_failed")), usual, few)
+        attach(stats.where(~F.col("base_failed")), usual, "part", "doc_id", few)
         .withColumns(
             {
                 "word_length": F.log((F.col("word_chars") + 50 * F.col("usual")) / (F.col("n_words") + 50)),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -80,6 +81,16 @@ def test_long_and_short_texts_are_paired(spark):
         assert got == {(a, b) for a in sizes for b in sizes if a < b and a / b >= similarity}
 
 
+def test_few_texts_of_common_words_are_compared(spark):
+    """Texts drawn from few words share most of them by chance, which must not make them candidates."""
+    r, words = random.Random(3), [f"w{i}" for i in range(60)]
+    texts = {tuple(sorted({words[int(60 * r.random() ** 2)] for _ in range(r.randrange(4, 25))})) for _ in range(5000)}
+    texts |= {(*t, "x") for t in sorted(texts)[:300] if len(t) > 3}
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, words array<string>")
+    similar = J.similar_text_pairs(df.withColumn("text", F.array_join("words", " ")), "id", "text")
+    assert 100 < similar.count() <= J.similar_set_candidates(df, 0.8).count() < 3 * similar.count()
+
+
 def ranked(docs: dict[int, str], query: list[str], top: int) -> list[tuple[int, float]]:
     texts = {i: re.findall(r"[^\W_]+", re.sub("&#?[A-Za-z0-9]+;", " ", re.sub("<[^>]*>", " ", t)).lower()) for i, t in docs.items()}
     texts = {i: w for i, w in texts.items() if w}

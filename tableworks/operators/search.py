@@ -13,6 +13,7 @@ INDEX_SCHEMA = "word string, doc_id bigint, occurrences bigint, doc_words bigint
 TOTALS_SCHEMA = "documents bigint, words bigint"
 # How soon repeats of a word stop to matter, and how much the length of a document does.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+WORDS_PER_FILE = 500_000
 
 
 def search_words(text: Column) -> Column:
@@ -25,15 +26,27 @@ def markup_to_spaces(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, "<[^>]*>", " "), "&#?[A-Za-z0-9]+;", " ")
 
 
+def word_counts(words: Column) -> Column:
+    """Each different word of the sorted array ``words`` with how often it occurs."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+    ends = F.concat(F.slice(starts, 2, F.size(words)), F.array(F.size(words)))
+    return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda x: F.struct(F.get(words, x["start"]).alias("word"), (x["end"] - x["start"]).cast("bigint").alias("occurrences")))
+
+
 def write_index(docs: DataFrame, path: str) -> None:
-    """Write an index of ``docs(doc_id, text)``, one row for each document, to the new folder ``path``."""
-    words = docs.select("doc_id", search_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    each = words.select("doc_id", F.size("words").cast("bigint").alias("doc_words"), F.explode("words").alias("word"))
-    counted = each.groupBy("word", "doc_id", "doc_words").agg(F.count("*").alias("occurrences"))
-    # Ranges of word and document, so that a word of very many documents is spread over files.
-    counted.select("word", "doc_id", "occurrences", "doc_words").repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id").write.parquet(f"{path}/words")
+    """Write an index of ``docs(doc_id, text)``, one row for each document, to the new folder ``path``.
+
+    Words are counted within their document, and the number of files follows the number of
+    words, so that no task needs more memory for a larger index.
+    """
+    spark = docs.sparkSession
+    words = docs.select("doc_id", F.sort_array(search_words(F.col("text"))).alias("words")).where(F.size("words") > 0)
     totals = words.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.size("words")), F.lit(0)).cast("bigint").alias("words"))
     totals.write.parquet(f"{path}/totals")
+    files = max(spark.sparkContext.defaultParallelism, -(-spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/totals").first().words // WORDS_PER_FILE))
+    counted = words.select("doc_id", F.size("words").cast("bigint").alias("doc_words"), F.inline(word_counts(F.col("words"))))
+    # Ranges of word and document, so that a word of very many documents is spread over files.
+    counted.select("word", "doc_id", "occurrences", "doc_words").repartitionByRange(files, "word", "doc_id").sortWithinPartitions("word", "doc_id").write.parquet(f"{path}/words")
 
 
 def search(spark: SparkSession, path: str, query: str, top: int) -> DataFrame:

@@ -12,6 +12,7 @@ from tableworks.session import new_output_dir
 from tableworks.sources.schemas import read_table
 
 ANSWERERS_PER_TAG = 10
+POSTS_PER_TASK = 50_000
 POST_FIELDS = ["parent_id", "accepted_answer_id"]
 USER_FIELDS = ["owner_user_id", "last_editor_user_id"]
 
@@ -113,7 +114,10 @@ def build_post_index(spark: SparkSession, base_dir: str) -> str:
     """Index the words of all titles and bodies; returns the index's folder."""
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     path = new_output_dir(spark, "post_index")
-    SE.write_index(_once_per_id(spark, base_dir, "posts", "title", "body").select(F.col("id").alias("doc_id"), SE.markup_to_spaces(text).alias("text")), path)
+    posts = read_table(spark, base_dir, "posts").select("id", "title", "body")
+    # Whole texts move here: the number of tasks follows that of the posts, so that none holds more of them in a larger table.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-posts.count() // POSTS_PER_TASK))
+    SE.write_index(posts.repartition(tasks, "id").dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), SE.markup_to_spaces(text).alias("text")), path)
     return path
 
 

@@ -127,3 +127,15 @@ def test_search_reads_only_its_words(spark):
     assert [r.doc_id for r in found.orderBy("rank").collect()] == [2, 1]
     scan = spark.read.parquet(f"{path}/words").where(F.col("word").isin(["été"]))
     assert "PushedFilters: [In(word" in scan._jdf.queryExecution().toString() or "EqualTo(word" in scan._jdf.queryExecution().toString()
+
+
+def test_a_larger_index_has_more_files_of_the_same_size(spark, monkeypatch):
+    monkeypatch.setattr(SE, "WORDS_PER_FILE", 100)
+    # Made-up texts: one word in all of them, some repeated within their text.
+    texts = {i: f"all all w{i % 7} w{i} v{i % 7} w{i}" for i in range(600)}
+    path = new_output_dir(spark, "test_files")
+    SE.write_index(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), path)
+    rows = spark.read.parquet(f"{path}/words")
+    assert sorted((r.word, r.doc_id, r.occurrences, r.doc_words) for r in rows.collect()) == sorted((w, i, n, 6) for i, t in texts.items() for w, n in Counter(t.split()).items())
+    sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 24 and max(sizes) < 200

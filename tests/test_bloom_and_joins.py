@@ -151,6 +151,13 @@ def test_cross_join_multiplies_rows(spark):
     assert "BroadcastNestedLoopJoin" in plan_text(out)
 
 
+def test_large_products_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(J, "PRODUCT_ROWS_PER_TASK", 1000)
+    out = J.bounded_cross_join(spark.range(0, 400, 1, 1), spark.range(50).withColumnRenamed("id", "word"))
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 == out.distinct().count() and len(sizes) == 20 and max(sizes) < 2000
+
+
 def test_whitespace_tokens_never_empty(spark):
     df = spark.createDataFrame([("  a\t\x0bb \r\n",)], "text string")
     assert df.select(whitespace_tokens(F.col("text")).alias("t")).first().t == ["a", "b"]

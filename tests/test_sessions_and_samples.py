@@ -46,6 +46,23 @@ def test_sessions_join_when_late_comments_arrive(spark, tmp_path):
     assert len(expected) > 100 and normalize(SJ.read_sessions(spark, f"{root}/out").collect()) == normalize(expected)
 
 
+def test_sessions_are_kept_by_one_native_aggregate(spark, tmp_path):
+    """Times at and around whole gaps, also before 1970, repeated comments in later batches, and a gap of zero."""
+    r, epoch = random.Random(8), dt.datetime(1970, 1, 1)
+    rows = [(i, 1, None, "made up", epoch + dt.timedelta(seconds=10 * r.randrange(-300, 300) + r.choice([0, 0, 1, -1])), i % 3, None) for i in range(300)]
+    for gap in (0, 10, 30):
+        root, base = new_output_dir(spark, "test_slices"), f"{tmp_path}/{gap}"
+        for batch in (rows[:200], rows[100:]):
+            spark.createDataFrame(batch, COMMENTS).write.mode("append").parquet(f"{base}/comments.parquet")
+            query = SJ.start_sessions(SJ.table_stream(spark, base, "comments"), f"{root}/out", f"{root}/checkpoint", gap)
+            query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+        seconds = lambda user: [int((x[4] - epoch).total_seconds()) for x in rows if x[5] == user]
+        expected = {(u, *x) for u in range(3) for x in zip(*SJ.merge_sessions([], [], [], seconds(u), gap))}
+        got = [(x[0], *(int((t - epoch).total_seconds()) for t in x[1:3]), x[3]) for x in SJ.read_sessions(spark, f"{root}/out").collect()]
+        assert len(got) == len(expected) and set(got) == expected
+
+
 def test_merged_sessions():
     assert SJ.merge_sessions([0, 20], [2, 25], [3, 2], [11], 9) == ([0], [25], [6])
     assert SJ.merge_sessions([0, 20], [2, 25], [3, 2], [10], 7) == ([0, 10, 20], [2, 10, 25], [3, 1, 2])
